@@ -97,7 +97,7 @@ def reading_archive_sample(spark: SparkSession, root: str, years: Sequence[int]
     df = readings if readings is not None else read_reading_archive(spark, table_path(root, READINGS), years, months)
     if readings is not None:
         df = df.where(F.col("year").isin(list(years)) & F.col("month").isin(list(months)))
-    return first_files(df, files_per_month)
+    return first_files(df, files_per_month).select(*df.columns)
 
 
 def flatten_station_catalog(listings: DataFrame, parameters: Sequence[str] = POLLUTANT_CODES) -> DataFrame:
@@ -205,3 +205,90 @@ def station_month_stats(valid: DataFrame, pollutants: DataFrame) -> DataFrame:
 def monthly_station_stats(spark: SparkSession, root: str) -> DataFrame:
     """Station-month statistics per pollutant, the finest stored grain, with limit flags."""
     return station_month_stats(valid_readings(spark, root), load(spark, root, POLLUTANTS))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, registered as views under
+# their table names.  Tests compare the DataFrame jobs above with these.
+
+STATION_COUNTRY_SQL = """
+SELECT station_id, upper(country.code) AS country_code
+FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY fetched_at DESC, page_no DESC) AS rn
+      FROM station_listings)
+WHERE rn = 1 AND country.code IS NOT NULL
+"""
+
+VALID_READINGS_SQL = f"""
+SELECT r.location_id, s.country_code, r.year, r.month, lower(r.parameter) AS parameter, r.value, r.unit
+FROM air_readings r JOIN ({STATION_COUNTRY_SQL}) s ON r.location_id = s.station_id
+WHERE lower(r.parameter) IN ('pm25', 'pm10', 'no2', 'o3', 'so2', 'co')
+  AND r.value IS NOT NULL AND NOT isnan(r.value) AND r.value BETWEEN 0 AND 5000
+"""
+
+ANNUAL_COUNTRY_STATS_SQL = f"""
+WITH v AS ({VALID_READINGS_SQL}),
+g AS (SELECT year, country_code, parameter, avg(value) AS m, stddev_pop(value) AS s
+      FROM v GROUP BY year, country_code, parameter),
+k AS (SELECT v.* FROM v JOIN g USING (year, country_code, parameter)
+      WHERE g.s = 0 OR abs(v.value - g.m) <= 3 * g.s)
+SELECT k.year, k.country_code, c.name AS country_name, k.parameter,
+       round(avg(value), 2) AS average, round(median(value), 2) AS median,
+       round(min(value), 2) AS min, round(max(value), 2) AS max, round(stddev_pop(value), 2) AS std,
+       count(*) AS measurement_count, 'µg/m³' AS unit
+FROM k LEFT JOIN countries c ON c.code_iso2 = k.country_code
+GROUP BY k.year, k.country_code, c.name, k.parameter
+"""
+
+STATION_CATALOG_SQL = """
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY fetched_at DESC, page_no DESC) AS rn
+           FROM station_listings),
+p AS (SELECT station_id, upper(country.code) AS country_code, country.name AS country_name,
+             list_sort(list_distinct(list_filter([lower(s.parameter.name) FOR s IN coalesce(sensors, [])],
+                 lambda x: x IN ('pm25', 'pm10', 'no2', 'o3', 'so2', 'co')))) AS parameters
+      FROM l WHERE rn = 1 AND country IS NOT NULL AND country.code IS NOT NULL)
+SELECT station_id, country_code, country_name, parameters, len(parameters) AS n_parameters
+FROM p WHERE len(parameters) > 0
+"""
+
+TOP_STATIONS_PER_COUNTRY_SQL = f"""
+SELECT * FROM (
+  SELECT station_id, country_code, n_parameters,
+         row_number() OVER (PARTITION BY country_code ORDER BY n_parameters DESC, station_id) AS rank
+  FROM ({STATION_CATALOG_SQL})) WHERE rank <= 10
+"""
+
+READING_ARCHIVE_SAMPLE_SQL = """
+WITH f AS (SELECT location_id, year, month, file_key,
+                  dense_rank() OVER (PARTITION BY location_id, year, month ORDER BY file_key) AS fr
+           FROM air_readings WHERE year BETWEEN 2018 AND 2023 AND month IN (1, 4, 7, 10))
+SELECT r.* FROM air_readings r
+WHERE r.year BETWEEN 2018 AND 2023 AND r.month IN (1, 4, 7, 10)
+  AND EXISTS (SELECT 1 FROM f WHERE f.location_id = r.location_id AND f.year = r.year AND f.month = r.month
+              AND f.file_key = r.file_key AND f.fr <= 5)
+"""
+
+LATEST_SNAPSHOT_STATS_SQL = """
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY fetched_at DESC, page_no DESC) AS rn
+           FROM station_listings),
+s AS (SELECT upper(country.code) AS country_code, unnest(sensors) AS s FROM l
+      WHERE rn = 1 AND country.code IS NOT NULL),
+v AS (SELECT country_code, lower(s.parameter.name) AS parameter, s.latest.value AS value FROM s)
+SELECT 2023 AS year, v.country_code, c.name AS country_name, v.parameter,
+       round(avg(value), 2) AS average, round(median(value), 2) AS median, round(min(value), 2) AS min,
+       round(max(value), 2) AS max, round(stddev_pop(value), 2) AS std, count(*) AS measurement_count,
+       'µg/m³' AS unit
+FROM v LEFT JOIN countries c ON c.code_iso2 = v.country_code
+WHERE v.parameter IN ('pm25', 'pm10', 'no2', 'o3', 'so2', 'co') AND value IS NOT NULL AND NOT isnan(value)
+  AND value BETWEEN 0 AND 5000
+GROUP BY v.country_code, c.name, v.parameter
+"""
+
+MONTHLY_STATION_STATS_SQL = f"""
+WITH v AS ({VALID_READINGS_SQL}),
+s AS (SELECT location_id, parameter, year, month, count(*) AS n_readings, round(avg(value), 2) AS mean,
+             round(median(value), 2) AS median, round(min(value), 2) AS min, round(max(value), 2) AS max,
+             round(stddev_pop(value), 2) AS std
+      FROM v GROUP BY location_id, parameter, year, month)
+SELECT s.*, CASE WHEN p.annual_limit IS NOT NULL THEN s.mean > p.annual_limit END AS exceeds,
+       round(s.mean / p.annual_limit, 2) AS ratio
+FROM s LEFT JOIN pollutants p ON p.code = s.parameter
+"""
