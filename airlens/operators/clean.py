@@ -56,7 +56,7 @@ def sigma_clip(df: DataFrame, by: Sequence[str], value: str, k: float = 3.0) ->
     return (
         df.join(g, by)
         .where((F.col("_sd") == 0) | (F.abs(F.col(value) - F.col("_mean")) <= k * F.col("_sd")))
-        .drop("_mean", "_sd")
+        .select(*df.columns)
     )
 
 
@@ -69,7 +69,7 @@ def zscore_filter(df: DataFrame, by: Sequence[str], value: str, k: float = 3.0,
     return (
         df.join(g, by)
         .where((F.col("_n") < min_n) | (F.col("_sd") == 0) | (z < k))
-        .drop("_n", "_mean", "_sd")
+        .select(*df.columns)
     )
 
 

@@ -1,11 +1,15 @@
 """Exact grouped quantiles and summary statistics that stay distributed under skew.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, so a group holding a third of all readings would land in a
-single task's memory.  Here a group is cut into value ranges from a mergeable
-approximate sketch, each range is counted with map-side combining, and only the
-few ranges that contain a wanted order statistic are resolved, over their
-distinct values.  The answer is exact; the sketch only decides the cut points.
+Spark's exact ``percentile`` keeps a count per distinct value of a group in its
+aggregation buffer.  Partial aggregation merges repeats map-side, so the buffer
+grows with the number of distinct values, not rows: readings of limited
+precision stay small however many there are.  The distinct count per group is
+checked first (a HyperLogLog sketch, one number to the Spark driver).  Under the
+limit one aggregate computes everything.  Over it, a group is cut into value
+ranges from a mergeable approximate sketch, each range is counted with map-side
+combining, and only the few ranges that contain a wanted order statistic are
+resolved, over their distinct values.  Both paths are exact; the sketches only
+choose the plan and the cut points.
 """
 
 from __future__ import annotations
@@ -18,13 +22,18 @@ from pyspark.sql import functions as F
 from airlens.functions.columns import is_number
 
 
+# Largest number of distinct values per group that one aggregation buffer may hold.
+DISTINCT_VALUES_PER_BUFFER = 2_000_000
+
+
 def grouped_stats(
     df: DataFrame,
     by: Sequence[str],
     value: str,
     quantiles: Mapping[str, float] = {"median": 0.5},
-    buckets: int = 32,
+    buckets: int = 64,
     accuracy: int = 10000,
+    distinct_limit: int = DISTINCT_VALUES_PER_BUFFER,
 ) -> DataFrame:
     """Per group: n, mean, min, max, population std and exact interpolated quantiles.
 
@@ -36,6 +45,19 @@ def grouped_stats(
     names = list(quantiles)
     probs = [float(quantiles[k]) for k in names]
     v = df.select(*by, F.col(value).cast("double").alias("_v")).where(is_number("_v"))
+    widest = v.groupBy(*by).agg(F.approx_count_distinct("_v", 0.05).alias("_nd")).agg(F.max("_nd")).first()[0]
+    if widest is None or widest * 1.2 <= distinct_limit:
+        pct = F.percentile("_v", F.array(*[F.lit(p) for p in probs]))
+        return v.groupBy(*by).agg(
+            F.count("*").alias("n"), F.avg("_v").alias("mean"), F.min("_v").alias("min"),
+            F.max("_v").alias("max"), F.stddev_pop("_v").alias("std"), pct.alias("_q"),
+        ).select(*by, "n", "mean", "min", "max", "std", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
+    return _bucketed_stats(v, by, names, probs, buckets, accuracy)
+
+
+def _bucketed_stats(v: DataFrame, by: list[str], names: list[str], probs: list[float], buckets: int,
+                    accuracy: int) -> DataFrame:
+    """The range-bucketed path of grouped_stats for groups with very many distinct values."""
     cuts = [i / buckets for i in range(1, buckets)]
     stats = v.groupBy(*by).agg(
         F.count("*").alias("n"),

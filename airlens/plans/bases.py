@@ -10,8 +10,9 @@ from airlens.operators.clean import first_per_key, min_max_index, quality_flags,
 from airlens.operators.correlate import pearson_groups, with_p_value
 from airlens.operators.reshape import pivot_values, to_map
 from airlens.plans import dimensions as dims
-from airlens.plans.panel import read_panel
+from airlens.plans.panel import ANNUAL_COUNTRY_STATS_SQL, read_panel
 from airlens.sources.sinks import write_table
+from airlens.sources.stages import stage
 
 ROLLUP_MEASURES = ["n_cities", "urban_population_total", "max_city_population", "mean_city_population",
                    "mean_latitude", "mean_longitude"]
@@ -68,14 +69,14 @@ def build_analysis_base(panel: DataFrame, rollup: DataFrame, latest: DataFrame)
     wide = pollution_wide(panel, "all", keys=("country_code",))
     names = panel.groupBy("country_code").agg(F.min("country_name").alias("country_name"))
     roll = first_per_key(
-        rollup.withColumn("_iso2", F.upper("country_code_iso2")).withColumn("_iso3", F.upper("country_code_iso3")),
+        rollup.withColumnsRenamed({"country_code_iso2": "_iso2", "country_code_iso3": "_iso3"}),
         ["_iso2"], ["_iso3", "country"], ["_iso3", "n_cities", "urban_population_total"],
     )
     indicators = to_map(latest, ["economy"], "indicator_code", "value", "indicators")
     base = (
         wide.join(names, "country_code")
-        .join(roll, F.upper(F.col("country_code")) == F.col("_iso2"), "left")
-        .join(indicators, F.col("_iso3") == F.col("economy"), "left")
+        .join(roll, F.col("country_code") == F.col("_iso2"), "left")
+        .join(indicators, F.upper(F.col("_iso3")) == F.col("economy"), "left")
         .select("country_code", "country_name", F.col("_iso3").alias("country_code_iso3"), "n_cities",
                 "urban_population_total", *POLLUTION_COLUMNS,
                 F.coalesce("indicators", F.create_map().cast("map<string,double>")).alias("indicators"))
@@ -96,6 +97,20 @@ def analysis_base(spark: SparkSession, root: str, output: str | None = None,
     return write_table(base, output) if output else base
 
 
+A_INPUTS = ("air_readings", "station_listings", "countries", "city_records", "indicator_values",
+            "indicator_catalog")
+
+
+def read_analysis_base(spark: SparkSession, root: str) -> DataFrame:
+    """Wide table A as a stage table of root's tables, for the analyses that read it."""
+    return stage(spark, "analysis_base", root, A_INPUTS, lambda: analysis_base(spark, root))
+
+
+def read_fused_base(spark: SparkSession, root: str) -> DataFrame:
+    """Wide table B as a stage table of root's tables."""
+    return stage(spark, "fused_base", root, A_INPUTS, lambda: fused_base(spark, root))
+
+
 def build_fused_base(common: DataFrame, themes: DataFrame) -> DataFrame:
     per_economy = themes.groupBy("economy").agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", F.col("value").cast("double")))).alias("features"),
@@ -150,3 +165,82 @@ def theme_correlation_job(spark: SparkSession, root: str, output: str | None = N
             write_table(wide, f"{output}/wide_{theme}")
         result = write_table(result, f"{output}/correlations")
     return result
+
+
+# Reference SQL (DuckDB dialect) over the landed tables registered under their names.
+
+def _pivot_sql(source: str) -> str:
+    cols = ", ".join(f"avg(CASE WHEN parameter = '{p}' THEN average END) AS pollution_{p}" for p in POLLUTANT_CODES)
+    return f"SELECT country_code, {cols} FROM {source} GROUP BY country_code"
+
+
+_N_POLL_SQL = " + ".join(f"CAST(pollution_{p} IS NOT NULL AS INTEGER)" for p in POLLUTANT_CODES)
+
+
+def _common_base_sql(period: str) -> str:
+    rows = ("(SELECT * FROM panel WHERE year = (SELECT max(year) FROM panel))" if period == "latest" else "panel")
+    return f"""
+WITH panel AS ({ANNUAL_COUNTRY_STATS_SQL}),
+w AS ({_pivot_sql(rows)}),
+r AS ({dims.CITY_COUNTRY_ROLLUP_SQL}),
+j AS (SELECT w.country_code, r.country AS country_name, r.country_code_iso3, r.n_cities, r.urban_population_total,
+             r.max_city_population, r.mean_city_population, r.mean_latitude, r.mean_longitude,
+             {", ".join(f"w.pollution_{p}" for p in POLLUTANT_CODES)}
+      FROM w JOIN r ON upper(w.country_code) = upper(r.country_code_iso2))
+SELECT *, {_N_POLL_SQL} AS n_pollutants, ({_N_POLL_SQL}) = 6 AS complete,
+       CAST({_N_POLL_SQL} >= 3 AS INTEGER) + CAST(urban_population_total IS NOT NULL AS INTEGER)
+         + CAST(n_cities IS NOT NULL AS INTEGER) AS quality_score
+FROM j
+"""
+
+
+COMMON_BASE_SQL = _common_base_sql("latest")
+COMMON_BASE_ALL_YEARS_SQL = _common_base_sql("all")
+
+_INDEX_TERMS = [f"CASE WHEN mx_{p} <> mn_{p} THEN (pollution_{p} - mn_{p}) / (mx_{p} - mn_{p}) END"
+                for p in POLLUTANT_CODES]
+
+ANALYSIS_BASE_SQL = f"""
+WITH panel AS ({ANNUAL_COUNTRY_STATS_SQL}),
+w AS ({_pivot_sql("panel")}),
+names AS (SELECT country_code, min(country_name) AS country_name FROM panel GROUP BY country_code),
+r0 AS (SELECT country_code_iso2 AS iso2, country_code_iso3 AS iso3, country, n_cities,
+              urban_population_total FROM ({dims.CITY_COUNTRY_ROLLUP_SQL})),
+r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY iso2 ORDER BY iso3, country) AS rn FROM r0)
+      WHERE rn = 1),
+li AS (SELECT economy, map_from_entries(list({{'k': indicator_code, 'v': value}})) AS indicators
+       FROM ({dims.LATEST_INDICATOR_VALUES_SQL}) GROUP BY economy),
+b AS (SELECT w.country_code, names.country_name, r.iso3 AS country_code_iso3, r.n_cities, r.urban_population_total,
+             {", ".join(f"w.pollution_{p}" for p in POLLUTANT_CODES)},
+             coalesce(li.indicators, MAP {{}}::MAP(VARCHAR, DOUBLE)) AS indicators
+      FROM w JOIN names USING (country_code)
+      LEFT JOIN r ON w.country_code = r.iso2
+      LEFT JOIN li ON li.economy = upper(r.iso3)),
+mm AS (SELECT {", ".join(f"min(pollution_{p}) AS mn_{p}, max(pollution_{p}) AS mx_{p}" for p in POLLUTANT_CODES)}
+       FROM b),
+q AS (SELECT quantile_cont(indicators['{GDP}'], 0) AS _z,
+             quantile_cont(indicators['{URBAN}'], [0.25, 0.5, 0.75]) AS e, count(indicators['{URBAN}']) AS nu FROM b),
+x AS (SELECT b.*, ({" + ".join(f"coalesce({t}, 0)" for t in _INDEX_TERMS)})
+                  / nullif({" + ".join(f"CAST(({t}) IS NOT NULL AS INTEGER)" for t in _INDEX_TERMS)}, 0)
+                  AS pollution_index,
+             q.e, q.nu FROM b, mm, q)
+SELECT country_code, country_name, country_code_iso3, n_cities, urban_population_total,
+       {", ".join(f"pollution_{p}" for p in POLLUTANT_CODES)}, indicators, pollution_index,
+       CASE WHEN indicators['{GDP}'] IS NULL OR indicators['{GDP}'] <= 0 THEN NULL
+            WHEN indicators['{GDP}'] <= 1045 THEN 'Faible' WHEN indicators['{GDP}'] <= 4095 THEN 'Moyen-inférieur'
+            WHEN indicators['{GDP}'] <= 12695 THEN 'Moyen-supérieur' ELSE 'Élevé' END AS income_class,
+       CASE WHEN indicators['{URBAN}'] IS NULL OR nu < 4 OR len(list_distinct(e)) < 3 THEN NULL
+            WHEN indicators['{URBAN}'] <= e[1] THEN 'Petite' WHEN indicators['{URBAN}'] <= e[2] THEN 'Moyenne'
+            WHEN indicators['{URBAN}'] <= e[3] THEN 'Grande' ELSE 'Très grande' END AS urban_class
+FROM x
+"""
+
+FUSED_BASE_SQL = f"""
+WITH c AS ({COMMON_BASE_SQL}),
+t AS ({dims.THEME_INDICATOR_MEANS_SQL}),
+f AS (SELECT economy, map_from_entries(list({{'k': column_name, 'v': value}})) AS features,
+             count(DISTINCT theme) AS themes_filled FROM t GROUP BY economy)
+SELECT c.*, coalesce(f.features, MAP {{}}::MAP(VARCHAR, DOUBLE)) AS features,
+       CAST(coalesce(f.themes_filled, 0) AS INTEGER) AS themes_filled
+FROM c LEFT JOIN f ON upper(c.country_code_iso3) = f.economy
+"""

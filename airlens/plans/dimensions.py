@@ -141,3 +141,70 @@ def latest_values(long: DataFrame, catalog: DataFrame) -> DataFrame:
 def latest_indicator_values(spark: SparkSession, root: str) -> DataFrame:
     """Each economy's most recent non-null value of each indicator, with labels."""
     return latest_values(indicator_long(spark, root), load(spark, root, INDICATOR_CATALOG))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables registered under their names.
+
+_NUM = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _parse_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), {_NUM}) THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+
+
+CLEAN_CITY_RECORDS_SQL = f"""
+WITH p AS (SELECT id, city, city_ascii, country, iso2, iso3, admin_name, capital,
+                  {_parse_sql('lat')} AS lat, {_parse_sql('lng')} AS lng, {_parse_sql('population')} AS population
+           FROM city_records),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY city, country ORDER BY id) AS rn FROM p) WHERE rn = 1)
+SELECT id, city, city_ascii, country, iso2, iso3, admin_name, capital, lat, lng, population,
+       CASE WHEN population IS NULL THEN 'inconnu' WHEN population >= 10000000 THEN 'megapole'
+            WHEN population >= 1000000 THEN 'metropole' WHEN population >= 500000 THEN 'grande_ville'
+            WHEN population >= 100000 THEN 'ville_moyenne' WHEN population >= 50000 THEN 'petite_ville'
+            ELSE 'commune' END AS size_class
+FROM f WHERE lat IS NOT NULL AND lng IS NOT NULL
+"""
+
+CITY_COUNTRY_ROLLUP_SQL = f"""
+SELECT country, iso2 AS country_code_iso2, iso3 AS country_code_iso3, count(*) AS n_cities,
+       coalesce(sum(population), 0) AS urban_population_total, max(population) AS max_city_population,
+       avg(population) AS mean_city_population, avg(lat) AS mean_latitude, avg(lng) AS mean_longitude
+FROM ({CLEAN_CITY_RECORDS_SQL})
+WHERE country IS NOT NULL AND iso2 IS NOT NULL AND iso3 IS NOT NULL
+GROUP BY country, iso2, iso3
+"""
+
+INDICATOR_LONG_SQL = """
+WITH d AS (SELECT DISTINCT * FROM indicator_values),
+u AS (UNPIVOT (SELECT upper(trim(economy)) AS economy, indicator_code, indicator_name,
+                      YR2018, YR2019, YR2020, YR2021, YR2022, YR2023 FROM d)
+      ON YR2018, YR2019, YR2020, YR2021, YR2022, YR2023 INTO NAME yr VALUE value)
+SELECT economy, CAST(substr(yr, 3) AS INTEGER) AS year, indicator_code, min(indicator_name) AS indicator_name,
+       avg(value) AS value
+FROM u WHERE value IS NOT NULL AND NOT isnan(value)
+GROUP BY economy, yr, indicator_code
+"""
+
+INDICATOR_ZSCORE_FILTER_SQL = f"""
+WITH l AS (SELECT * FROM ({INDICATOR_LONG_SQL}) WHERE year BETWEEN 2018 AND 2023),
+g AS (SELECT indicator_code, count(*) AS n, avg(value) AS m, stddev_pop(value) AS s FROM l GROUP BY indicator_code)
+SELECT l.* FROM l JOIN g USING (indicator_code)
+WHERE g.n < 5 OR g.s = 0 OR abs((l.value - g.m) / g.s) < 3
+"""
+
+THEME_INDICATOR_MEANS_SQL = f"""
+SELECT c.theme, f.economy, f.indicator_code,
+       CASE c.theme WHEN 'transport' THEN 'transport_' WHEN 'energy' THEN 'energie_' WHEN 'economy' THEN 'eco_'
+                    WHEN 'demography' THEN 'demo_' WHEN 'health' THEN 'sante_' END
+         || replace(f.indicator_code, '.', '_') AS column_name,
+       avg(f.value) AS value
+FROM ({INDICATOR_ZSCORE_FILTER_SQL}) f JOIN indicator_catalog c USING (indicator_code)
+GROUP BY c.theme, f.economy, f.indicator_code
+"""
+
+LATEST_INDICATOR_VALUES_SQL = f"""
+SELECT l.economy, l.indicator_code, l.year, l.value, c.indicator_name, c.theme
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY economy, indicator_code ORDER BY year DESC) AS rn
+                     FROM ({INDICATOR_LONG_SQL}) WHERE value IS NOT NULL) WHERE rn = 1) l
+LEFT JOIN indicator_catalog c USING (indicator_code)
+"""

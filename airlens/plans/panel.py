@@ -19,6 +19,7 @@ from airlens.operators.clean import filter_valid_readings, latest_per_key, sigma
 from airlens.operators.quantiles import grouped_stats
 from airlens.sources.archive import DEFAULT_MONTHS, DEFAULT_YEARS, first_files, read_reading_archive
 from airlens.sources.sinks import write_table
+from airlens.sources.stages import stage
 from airlens.sources.tables import COUNTRIES, POLLUTANTS, READINGS, STATIONS, load, path_exists, table_path
 
 PANEL_KEYS = ["year", "country_code", "parameter"]
@@ -83,11 +84,14 @@ def annual_country_stats(spark: SparkSession, root: str, output: str | None = No
     return write_table(panel, output) if output else panel
 
 
+PANEL_INPUTS = (READINGS, STATIONS, COUNTRIES)
+
+
 def read_panel(spark: SparkSession, root: str, panel_path: str | None = None) -> DataFrame:
-    """The panel from a written table when given, else computed from the readings."""
+    """The panel from a written table when given, else the panel stage table of root's readings."""
     if panel_path:
         return spark.read.parquet(panel_path)
-    return annual_country_stats(spark, root)
+    return stage(spark, "panel", root, PANEL_INPUTS, lambda: annual_country_stats(spark, root))
 
 
 def reading_archive_sample(spark: SparkSession, root: str, years: Sequence[int] = DEFAULT_YEARS,
