@@ -19,8 +19,12 @@ def col(c) -> Column:
 
 
 def round_half_away(c, digits: int) -> Column:
-    """Decimal rounding with ties away from zero (SQL ROUND)."""
-    return F.round(col(c), digits)
+    """Decimal rounding with ties away from zero, as SQL ROUND does on numerics.
+
+    The double is first brought to 9 decimals, so that binary noise does not move a
+    decimal tie (20.7 / 6 = 3.4499999999999997 rounds to 3.5, as 3.45 does).
+    """
+    return F.round(col(c).try_cast("decimal(38,9)"), digits).cast("double")
 
 
 def is_number(c) -> Column:
@@ -62,3 +66,33 @@ def pollution_column(p: str) -> str:
 
 
 POLLUTION_COLUMNS = tuple(pollution_column(p) for p in POLLUTANT_CODES)
+
+
+def decimal_rounding_sql(sql: str) -> str:
+    """Rewrite every round(x, d) of a SQL text to round on a 9-decimal numeric, as round_half_away does."""
+    out, i, low = [], 0, sql.lower()
+    while True:
+        j = low.find("round(", i)
+        if j < 0 or (j > 0 and (low[j - 1].isalnum() or low[j - 1] == "_")):
+            if j < 0:
+                out.append(sql[i:])
+                return "".join(out)
+            out.append(sql[i:j + 6])
+            i = j + 6
+            continue
+        depth, k, comma = 0, j + 6, None
+        while True:
+            ch = sql[k]
+            if ch == "(":
+                depth += 1
+            elif ch == ")":
+                if depth == 0:
+                    break
+                depth -= 1
+            elif ch == "," and depth == 0:
+                comma = k
+            k += 1
+        inner = decimal_rounding_sql(sql[j + 6:comma])
+        out.append(sql[i:j])
+        out.append(f"CAST(round(CAST({inner} AS DECIMAL(38,9)), {sql[comma + 1:k].strip()}) AS DOUBLE)")
+        i = k + 1

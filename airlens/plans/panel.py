@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airlens.functions.columns import PANEL_UNIT, POLLUTANT_CODES, is_number
+from airlens.functions.columns import (PANEL_UNIT, POLLUTANT_CODES, decimal_rounding_sql, is_number,
+                                      round_half_away)
 from airlens.operators.clean import filter_valid_readings, latest_per_key, sigma_clip
 from airlens.operators.quantiles import grouped_stats
 from airlens.sources.archive import DEFAULT_MONTHS, DEFAULT_YEARS, first_files, read_reading_archive
@@ -59,9 +60,9 @@ def valid_readings(spark: SparkSession, root: str) -> DataFrame:
 def _rounded_stats(stats: DataFrame) -> DataFrame:
     return stats.select(
         *[c for c in stats.columns if c not in ("n", "mean", "median", "min", "max", "std")],
-        F.round("mean", 2).alias("average"), F.round("median", 2).alias("median"),
-        F.round("min", 2).alias("min"), F.round("max", 2).alias("max"),
-        F.round("std", 2).alias("std"), F.col("n").alias("measurement_count"),
+        round_half_away("mean", 2).alias("average"), round_half_away("median", 2).alias("median"),
+        round_half_away("min", 2).alias("min"), round_half_away("max", 2).alias("max"),
+        round_half_away("std", 2).alias("std"), F.col("n").alias("measurement_count"),
     )
 
 
@@ -195,14 +196,14 @@ def station_month_stats(valid: DataFrame, pollutants: DataFrame) -> DataFrame:
     keys = ["location_id", "parameter", "year", "month"]
     s = grouped_stats(valid.select(*keys, "value"), keys, "value")
     limits = pollutants.select(F.col("code").alias("parameter"), "annual_limit")
-    s = s.join(limits, "parameter", "left").withColumn("mean", F.round("mean", 2))
+    s = s.join(limits, "parameter", "left").withColumn("mean", round_half_away("mean", 2))
     return s.select(
         "location_id", "parameter", F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"), F.col("n").alias("n_readings"),
-        F.round("mean", 2).alias("mean"), F.round("median", 2).alias("median"),
-        F.round("min", 2).alias("min"), F.round("max", 2).alias("max"), F.round("std", 2).alias("std"),
+        round_half_away("mean", 2).alias("mean"), round_half_away("median", 2).alias("median"),
+        round_half_away("min", 2).alias("min"), round_half_away("max", 2).alias("max"), round_half_away("std", 2).alias("std"),
         F.when(F.col("annual_limit").isNotNull(), F.col("mean") > F.col("annual_limit")).alias("exceeds"),
-        F.round(F.try_divide(F.col("mean"), F.col("annual_limit")), 2).alias("ratio"),
+        round_half_away(F.try_divide(F.col("mean"), F.col("annual_limit")), 2).alias("ratio"),
     )
 
 
@@ -296,3 +297,14 @@ SELECT s.*, CASE WHEN p.annual_limit IS NOT NULL THEN s.mean > p.annual_limit EN
        round(s.mean / p.annual_limit, 2) AS ratio
 FROM s LEFT JOIN pollutants p ON p.code = s.parameter
 """
+
+
+# Numeric rounding as in the SQL store: ties on the decimal value, away from zero.
+STATION_COUNTRY_SQL = decimal_rounding_sql(STATION_COUNTRY_SQL)
+VALID_READINGS_SQL = decimal_rounding_sql(VALID_READINGS_SQL)
+ANNUAL_COUNTRY_STATS_SQL = decimal_rounding_sql(ANNUAL_COUNTRY_STATS_SQL)
+STATION_CATALOG_SQL = decimal_rounding_sql(STATION_CATALOG_SQL)
+TOP_STATIONS_PER_COUNTRY_SQL = decimal_rounding_sql(TOP_STATIONS_PER_COUNTRY_SQL)
+READING_ARCHIVE_SAMPLE_SQL = decimal_rounding_sql(READING_ARCHIVE_SAMPLE_SQL)
+LATEST_SNAPSHOT_STATS_SQL = decimal_rounding_sql(LATEST_SNAPSHOT_STATS_SQL)
+MONTHLY_STATION_STATS_SQL = decimal_rounding_sql(MONTHLY_STATION_STATS_SQL)

@@ -3,7 +3,7 @@
 A job that many queries read (the country panel, the wide tables) is written as
 Parquet under the folder named by ``spark.checkpoint.dir``, at a path that
 fingerprints the input files it was built from (their paths, sizes and
-modification times) and the stage's name.  Later queries read the written table
+modification times), the stage's name and the library's source.  Later queries read the written table
 instead of rebuilding it, which also cuts their lineage, so a lost executor
 recomputes from the stage rather than from the raw readings.  Changed inputs
 give a new fingerprint and so a new table.  Without a checkpoint folder the
@@ -20,8 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlens.sources.tables import table_path
 
-# Bumped when a stage's definition changes, so old tables are not reused.
-STAGE_VERSION = "1"
+_CODE_HASH: list[str] = []
+
+
+def code_version() -> str:
+    """Hash of this package's source, so that a changed stage definition never reuses an old table."""
+    if not _CODE_HASH:
+        import pathlib
+
+        h = hashlib.sha1()
+        pkg = pathlib.Path(__file__).resolve().parent.parent
+        for f in sorted(pkg.rglob("*.py")):
+            h.update(f.read_bytes())
+        _CODE_HASH.append(h.hexdigest()[:12])
+    return _CODE_HASH[0]
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
@@ -37,7 +49,7 @@ def _fs(spark: SparkSession, path: str):
 
 def fingerprint(spark: SparkSession, root: str, tables: Sequence[str], extra: str = "") -> str:
     """Hash of the listed tables' files (path, size, modification time) under root."""
-    h = hashlib.sha1(f"{STAGE_VERSION}|{extra}|{root}".encode())
+    h = hashlib.sha1(f"{code_version()}|{extra}|{root}".encode())
     for name in sorted(tables):
         hpath, fs = _fs(spark, table_path(root, name))
         if not fs.exists(hpath):
