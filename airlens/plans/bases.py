@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions.columns import POLLUTANT_CODES, POLLUTION_COLUMNS, pollution_column, upper_bands
 from airlens.operators.clean import first_per_key, min_max_index, quality_flags, quantile_classes
-from airlens.operators.correlate import pearson_groups, with_p_value
+from airlens.operators.correlate import pearson_by, with_p_value
 from airlens.operators.reshape import pivot_values, to_map
 from airlens.plans import dimensions as dims
 from airlens.plans.panel import ANNUAL_COUNTRY_STATS_SQL, read_panel
@@ -142,8 +142,8 @@ def theme_correlations(common: DataFrame, themes: DataFrame, min_n: int = 10) ->
                                     F.array(*[F.col(c) for c in POLLUTION_COLUMNS]))).alias("pollutant", "x"),
     )
     pairs = themes.join(complete_econ, ["theme", "economy"], "left_semi").join(base, "economy")
-    r = pearson_groups(pairs, ["theme", "pollutant", "indicator_code"], "x", "value", min_n)
-    r = with_p_value(r)
+    r = pearson_by(pairs, ["theme", "pollutant", "indicator_code"], "x", "value")
+    r = with_p_value(r.where((F.col("n") >= min_n) & F.col("r").isNotNull()))
     return r.select("theme", "pollutant", "indicator_code", "r", "p_value", "n",
                     (F.col("p_value") < 0.05).alias("significant"))
 
