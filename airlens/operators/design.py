@@ -80,14 +80,17 @@ def collect_systems(zz: DataFrame, zy: DataFrame | None, names: Sequence[str]) -
 
 
 def min_norm_solve(xtx: np.ndarray, xty: np.ndarray, n_rows: int) -> np.ndarray:
-    """Least squares with the minimum-norm solution when rank-deficient (singular values cut as lstsq does)."""
+    """Least squares with the minimum-norm solution when rank-deficient.
+
+    Eigenvalues of the Gram matrix below max(n, p)·ε·λ_max are rounding noise of a
+    zero (the Gram matrix squares the design's condition) and are cut.
+    """
     if xtx.size == 0:
         return np.zeros(0)
     lam, vec = np.linalg.eigh(xtx)
-    lam = np.clip(lam, 0.0, None)
-    sing = np.sqrt(lam)
-    cut = np.finfo(float).eps * max(n_rows, xtx.shape[0]) * (sing.max() if sing.size else 0.0)
-    inv = np.where(sing > cut, 1.0 / np.where(lam > 0, lam, 1.0), 0.0)
+    top = lam.max() if lam.size else 0.0
+    cut = 10 * np.finfo(float).eps * max(n_rows, xtx.shape[0]) * top
+    inv = np.where(lam > cut, 1.0 / np.where(lam > cut, lam, 1.0), 0.0)
     return vec @ (inv * (vec.T @ xty))
 
 
