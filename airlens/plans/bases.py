@@ -125,10 +125,23 @@ def build_fused_base(common: DataFrame, themes: DataFrame) -> DataFrame:
 
 
 def fused_base(spark: SparkSession, root: str, output: str | None = None, panel_path: str | None = None) -> DataFrame:
-    """Wide table B: latest-year common base with every theme's filtered indicator means."""
+    """Wide table B: latest-year common base with every theme's filtered indicator means.
+
+    With `output`, table B is written there with, beside it, the theme completeness
+    report, the pairwise correlation table and its per-theme summary.
+    """
     common = common_base(spark, root, "latest", panel_path=panel_path)
     fused = build_fused_base(common, dims.theme_indicator_means(spark, root))
-    return write_table(fused, output) if output else fused
+    if not output:
+        return fused
+    from airlens.plans import correlations, profiles
+
+    out = output.rstrip("/")
+    written = write_table(fused, f"{out}/fused_base")
+    write_table(profiles.theme_completeness(spark, root), f"{out}/theme_completeness")
+    pairs = write_table(correlations.pearson_pairwise_of(written), f"{out}/pearson_pairwise")
+    write_table(correlations.correlation_summary_of(pairs), f"{out}/correlation_summary")
+    return written
 
 
 def theme_correlations(common: DataFrame, themes: DataFrame, min_n: int = 10) -> DataFrame:

@@ -21,7 +21,8 @@ from airlens.operators.quantiles import grouped_stats
 from airlens.sources.archive import DEFAULT_MONTHS, DEFAULT_YEARS, first_files, read_reading_archive
 from airlens.sources.sinks import write_table
 from airlens.sources.stages import stage
-from airlens.sources.tables import COUNTRIES, POLLUTANTS, READINGS, STATIONS, load, path_exists, table_path
+from airlens.sources.tables import (COUNTRIES, POLLUTANTS, READINGS, STATIONS, fresh_dir, load, path_exists,
+                                    table_path)
 
 PANEL_KEYS = ["year", "country_code", "parameter"]
 PANEL_COLUMNS = ["year", "country_code", "country_name", "parameter", "average", "median", "min", "max",
@@ -166,15 +167,17 @@ def latest_snapshot_stats(spark: SparkSession, root: str, year: int = 2023) -> D
     return snapshot_panel(load(spark, root, STATIONS), load(spark, root, COUNTRIES), year)
 
 
-def air_quality_extract_job(spark: SparkSession, root: str, output: str, stations_per_country: int = 10,
+def air_quality_extract_job(spark: SparkSession, root: str, output: str | None = None, stations_per_country: int = 10,
                             years: Sequence[int] = DEFAULT_YEARS, months: Sequence[int] = DEFAULT_MONTHS,
                             files_per_month: int = 5, min_rows: int = 20, snapshot_year: int = 2023) -> DataFrame:
     """The whole extraction: catalog → station sample → archive sample → validation → clipped panel.
 
     Falls back to the catalog snapshot when the archive gives fewer than
     `min_rows` panel rows.  The chosen panel is written to `output/panel`; when a
-    completed panel is already there (a restart), it is returned as it is.
+    completed panel is already there (a restart), it is returned as it is.  Without
+    `output`, a new folder under the work folder is used.
     """
+    output = output or fresh_dir(spark, "air-quality-extract")
     final_path = f"{output.rstrip('/')}/panel"
     if path_exists(spark, final_path):
         return spark.read.parquet(final_path)
@@ -287,6 +290,33 @@ WHERE v.parameter IN ('pm25', 'pm10', 'no2', 'o3', 'so2', 'co') AND value IS NOT
 GROUP BY v.country_code, c.name, v.parameter
 """
 
+AIR_QUALITY_EXTRACT_JOB_SQL = f"""
+WITH top AS ({TOP_STATIONS_PER_COUNTRY_SQL}),
+arch AS (SELECT * FROM air_readings WHERE location_id IN (SELECT station_id FROM top)
+         AND year BETWEEN 2018 AND 2023 AND month IN (1, 4, 7, 10)),
+f AS (SELECT location_id, year, month, file_key,
+             dense_rank() OVER (PARTITION BY location_id, year, month ORDER BY file_key) AS fr FROM arch),
+sample AS (SELECT a.* FROM arch a WHERE EXISTS (SELECT 1 FROM f WHERE f.location_id = a.location_id
+           AND f.year = a.year AND f.month = a.month AND f.file_key = a.file_key AND f.fr <= 5)),
+v AS (SELECT r.location_id, s.country_code, r.year, r.month, lower(r.parameter) AS parameter, r.value
+      FROM sample r JOIN ({STATION_COUNTRY_SQL}) s ON r.location_id = s.station_id
+      WHERE lower(r.parameter) IN ('pm25', 'pm10', 'no2', 'o3', 'so2', 'co')
+        AND r.value IS NOT NULL AND NOT isnan(r.value) AND r.value BETWEEN 0 AND 5000),
+g AS (SELECT year, country_code, parameter, avg(value) AS m, stddev_pop(value) AS s
+      FROM v GROUP BY year, country_code, parameter),
+k AS (SELECT v.* FROM v JOIN g USING (year, country_code, parameter) WHERE g.s = 0 OR abs(v.value - g.m) <= 3 * g.s),
+p AS (SELECT k.year, k.country_code, c.name AS country_name, k.parameter,
+             round(avg(value), 2) AS average, round(median(value), 2) AS median,
+             round(min(value), 2) AS min, round(max(value), 2) AS max, round(stddev_pop(value), 2) AS std,
+             count(*) AS measurement_count, 'µg/m³' AS unit
+      FROM k LEFT JOIN countries c ON c.code_iso2 = k.country_code
+      GROUP BY k.year, k.country_code, c.name, k.parameter),
+snap AS ({LATEST_SNAPSHOT_STATS_SQL})
+SELECT * FROM p WHERE (SELECT count(*) FROM p) >= 20
+UNION ALL
+SELECT * FROM snap WHERE (SELECT count(*) FROM p) < 20
+"""
+
 MONTHLY_STATION_STATS_SQL = f"""
 WITH v AS ({VALID_READINGS_SQL}),
 s AS (SELECT location_id, parameter, year, month, count(*) AS n_readings, round(avg(value), 2) AS mean,
