@@ -96,3 +96,8 @@ def decimal_rounding_sql(sql: str) -> str:
         out.append(sql[i:j])
         out.append(f"CAST(round(CAST({inner} AS DECIMAL(38,9)), {sql[comma + 1:k].strip()}) AS DOUBLE)")
         i = k + 1
+
+
+def safe_corr(x, y) -> Column:
+    """Pearson r as an aggregate, NULL (instead of a division error) when either side is constant."""
+    return F.try_divide(F.covar_pop(col(x), col(y)), F.sqrt(F.var_pop(col(x)) * F.var_pop(col(y))))

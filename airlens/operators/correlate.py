@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.functions.columns import safe_corr
+
 from airlens.functions.distributions import chi2_test_p, normal_cdf, normal_quantile, r_test_p
 from airlens.operators.ranks import rank_table
 
@@ -40,7 +42,7 @@ def pairs(df: DataFrame, xs: Column, ys: Column, keep: Sequence[str] = ()) -> Da
 def pearson_by(df: DataFrame, by: Sequence[str], x: str = "xv", y: str = "yv") -> DataFrame:
     """Per group: n, Pearson r (NULL under 2 rows or when a side is constant) and constancy flags."""
     g = df.groupBy(*by).agg(
-        F.count("*").cast("int").alias("n"), F.corr(x, y).alias("_r"),
+        F.count("*").cast("int").alias("n"), safe_corr(x, y).alias("_r"),
         (F.min(x) == F.max(x)).alias("x_constant"), (F.min(y) == F.max(y)).alias("y_constant"))
     r = F.when((F.col("n") < 2) | F.col("x_constant") | F.col("y_constant"), None).otherwise(
         F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_r"))))

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airlens.functions.columns import POLLUTION_COLUMNS
+from airlens.functions.columns import POLLUTION_COLUMNS, safe_corr
 from airlens.functions.distributions import normal_quantile
 from airlens.operators.correlate import (chi_square_tests, crosstab, map_values, named_values, pairs, pearson_by,
                                          shapiro_wilk, spearman_by, stars, strength, with_p_value)
@@ -168,7 +168,7 @@ def linear_fit(spark: SparkSession, root: str, min_n: int = 3) -> DataFrame:
                  F.when(F.col("log_y"), F.log1p("yv")).otherwise(F.col("yv")).alias("_y"))
     g = m.groupBy("x", "log_x", "log_y").agg(
         F.count("*").cast("int").alias("n"), F.regr_slope("_y", "_x").alias("slope"),
-        F.regr_intercept("_y", "_x").alias("intercept"), F.corr("_x", "_y").alias("r"),
+        F.regr_intercept("_y", "_x").alias("intercept"), safe_corr("_x", "_y").alias("r"),
         F.min("_x").alias("x_min"), F.max("_x").alias("x_max"))
     g = g.where((F.col("n") >= min_n) & (F.col("x_max") > F.col("x_min")))
     return g.select("x", "log_x", "log_y", "n", "slope", "intercept", "r", "x_min",

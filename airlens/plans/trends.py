@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airlens.functions.columns import decimal_rounding_sql, round_half_away
+from airlens.functions.columns import decimal_rounding_sql, round_half_away, safe_corr
 from airlens.functions.distributions import r_test_p
 from airlens.operators.ranks import average_rank
 from airlens.plans.panel import ANNUAL_COUNTRY_STATS_SQL, read_panel
@@ -82,7 +82,7 @@ def line_fit(df: DataFrame, by: list[str], x: str, y: str) -> DataFrame:
     """Per group: n, slope, intercept, r² and Pearson r of the least-squares line of y on x."""
     return df.groupBy(*by).agg(
         F.count("*").alias("n"), F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"),
-        F.regr_r2(y, x).alias("r2"), F.corr(x, y).alias("r"))
+        F.regr_r2(y, x).alias("r2"), safe_corr(x, y).alias("r"))
 
 
 def global_trend(spark: SparkSession, root: str, min_years: int = 3) -> DataFrame:
@@ -90,7 +90,7 @@ def global_trend(spark: SparkSession, root: str, min_years: int = 3) -> DataFram
     pm = period_means(spark, root).where(F.col("region") == ALL_REGIONS)
     fit = pm.groupBy("parameter").agg(
         F.count("*").alias("n"), F.regr_slope("mean", "year").alias("slope"), F.regr_r2("mean", "year").alias("r2"),
-        F.corr("year", "mean").alias("r"), F.min_by("mean", "year").alias("_first")).where(F.col("n") >= min_years)
+        safe_corr("year", "mean").alias("r"), F.min_by("mean", "year").alias("_first")).where(F.col("n") >= min_years)
     p = r_test_p(F.col("r"), F.col("n"))
     return fit.select(
         "parameter", round_half_away("slope", 3).alias("slope"),

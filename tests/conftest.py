@@ -16,11 +16,13 @@ def data_root(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="airlens-test-")
+    os.environ.setdefault("AIRLENS_TEST_SCRATCH", scratch)
     session = (
         SparkSession.builder.master("local[4]")
         .appName("airlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
@@ -46,3 +48,9 @@ def mid_root():
 @pytest.fixture(scope="session")
 def odd_root():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture()
+def scratch_dir():
+    """A new folder for one test's outputs."""
+    return tempfile.mkdtemp(prefix="airlens-case-")
