@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.columns import POLLUTANT_CODES, col, is_number
+from airlens.sources.stages import materialize
 
 # A plain decimal or exponent number, after trimming blanks.
 _NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -49,15 +50,36 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols
     return df.groupBy(*keys).agg(picked.alias("_row")).select(*keys, "_row.*")
 
 
-def sigma_clip(df: DataFrame, by: Sequence[str], value: str, k: float = 3.0) -> DataFrame:
-    """One pass of k-sigma clipping per group: keep |x − mean| ≤ k·σ (population σ); σ = 0 keeps all."""
+# Group statistics are broadcast to the rows when a counted table holds at most this many groups.
+BROADCAST_GROUPS = 500_000
+
+
+def clip_with_profile(df: DataFrame, by: Sequence[str], value: str, k: float = 3.0) -> tuple[DataFrame, int]:
+    """One pass of k-sigma clipping per group, and an upper bound of the distinct values in any group.
+
+    The per-group mean, population σ and distinct-count sketch come from one partial
+    aggregation and are materialised once.  The rows then meet them in a broadcast
+    join when the counted number of groups is small enough, else in a shuffle join,
+    so a hot group is never gathered into one task.
+    """
     by = list(by)
-    g = df.groupBy(*by).agg(F.avg(value).alias("_mean"), F.stddev_pop(value).alias("_sd"))
-    return (
-        df.join(g, by)
+    g = materialize(df.groupBy(*by).agg(F.avg(value).alias("_mean"), F.stddev_pop(value).alias("_sd"),
+                                        F.approx_count_distinct(value, 0.05).alias("_nd")))
+    summary = g.agg(F.count("*").alias("groups"), F.max("_nd").alias("widest")).first()
+    side = g.drop("_nd")
+    if summary["groups"] <= BROADCAST_GROUPS:
+        side = F.broadcast(side)
+    kept = (
+        df.join(side, by)
         .where((F.col("_sd") == 0) | (F.abs(F.col(value) - F.col("_mean")) <= k * F.col("_sd")))
         .select(*df.columns)
     )
+    return kept, int(summary["widest"] or 0)
+
+
+def sigma_clip(df: DataFrame, by: Sequence[str], value: str, k: float = 3.0) -> DataFrame:
+    """One pass of k-sigma clipping per group: keep |x − mean| ≤ k·σ (population σ); σ = 0 keeps all."""
+    return clip_with_profile(df, by, value, k)[0]
 
 
 def zscore_filter(df: DataFrame, by: Sequence[str], value: str, k: float = 3.0, min_n: int = 5) -> DataFrame:

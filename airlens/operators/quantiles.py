@@ -34,18 +34,23 @@ def grouped_stats(
     buckets: int = 64,
     accuracy: int = 10000,
     distinct_limit: int = DISTINCT_VALUES_PER_BUFFER,
+    distinct_bound: int | None = None,
 ) -> DataFrame:
     """Per group: n, mean, min, max, population std and exact interpolated quantiles.
 
     Quantile q sits at 0-based position (n − 1)·q of the sorted values, with linear
     interpolation between neighbours (NumPy's default), so the median of an even
     count is the mean of the two middle values.  NULL and NaN values are ignored.
+    A caller that already knows an upper bound of the distinct values in any group
+    (from an earlier pass) passes it as distinct_bound and saves the check.
     """
     by = list(by)
     names = list(quantiles)
     probs = [float(quantiles[k]) for k in names]
     v = df.select(*by, F.col(value).cast("double").alias("_v")).where(is_number("_v"))
-    widest = v.groupBy(*by).agg(F.approx_count_distinct("_v", 0.05).alias("_nd")).agg(F.max("_nd")).first()[0]
+    widest = distinct_bound
+    if widest is None:
+        widest = v.groupBy(*by).agg(F.approx_count_distinct("_v", 0.05).alias("_nd")).agg(F.max("_nd")).first()[0]
     if widest is None or widest * 1.2 <= distinct_limit:
         pct = F.percentile("_v", F.array(*[F.lit(p) for p in probs]))
         return v.groupBy(*by).agg(

@@ -12,8 +12,10 @@ from airlens.operators.reshape import pivot_values, to_map
 from airlens.plans import dimensions as dims
 from airlens.plans.panel import ANNUAL_COUNTRY_STATS_SQL, read_panel
 from airlens.sources.sinks import write_table
-from airlens.sources.stages import stage
+from airlens.sources.stages import stage, table_home
 
+A_INPUTS = ("air_readings", "station_listings", "countries", "city_records", "indicator_values",
+            "indicator_catalog")
 ROLLUP_MEASURES = ["n_cities", "urban_population_total", "max_city_population", "mean_city_population",
                    "mean_latitude", "mean_longitude"]
 
@@ -54,10 +56,12 @@ def common_base(spark: SparkSession, root: str, period: str = "latest", output:
                 panel_path: str | None = None) -> DataFrame:
     """Per-country base: pollutant columns for one period joined to the city roll-up, with quality flags.
 
-    With `output`, the latest-year and all-year bases are written under it and the requested one returned.
+    The latest-year and all-year bases are written under `output` (by default the job's folder in
+    the work folder) and the requested one is returned.
     """
     panel = read_panel(spark, root, panel_path)
     rollup = dims.city_country_rollup(spark, root)
+    output = output or table_home(spark, "common_base", root, A_INPUTS[:4])
     if output:
         written = {p: write_table(build_common_base(panel, rollup, p), f"{output}/common_base_{p}")
                    for p in ("latest", "all")}
@@ -91,24 +95,27 @@ def build_analysis_base(panel: DataFrame, rollup: DataFrame, latest: DataFrame)
 
 def analysis_base(spark: SparkSession, root: str, output: str | None = None,
                   panel_path: str | None = None) -> DataFrame:
-    """Wide analysis table A: all-year pollutant means, city roll-up and latest indicators per country."""
+    """Wide analysis table A: all-year pollutant means, city roll-up and latest indicators per country.
+
+    Table A is written at `output` (by default the job's folder in the work folder) and read back.
+    """
     panel = read_panel(spark, root, panel_path)
     base = build_analysis_base(panel, dims.city_country_rollup(spark, root), dims.latest_indicator_values(spark, root))
+    output = output or table_home(spark, "analysis_base", root, A_INPUTS)
     return write_table(base, output) if output else base
 
 
-A_INPUTS = ("air_readings", "station_listings", "countries", "city_records", "indicator_values",
-            "indicator_catalog")
-
-
 def read_analysis_base(spark: SparkSession, root: str) -> DataFrame:
     """Wide table A as a stage table of root's tables, for the analyses that read it."""
-    return stage(spark, "analysis_base", root, A_INPUTS, lambda: analysis_base(spark, root))
+    return stage(spark, "analysis_base", root, A_INPUTS, lambda: build_analysis_base(
+        read_panel(spark, root), dims.city_country_rollup(spark, root), dims.latest_indicator_values(spark, root)))
 
 
 def read_fused_base(spark: SparkSession, root: str) -> DataFrame:
     """Wide table B as a stage table of root's tables."""
-    return stage(spark, "fused_base", root, A_INPUTS, lambda: fused_base(spark, root))
+    return stage(spark, "fused_base", root, A_INPUTS, lambda: build_fused_base(
+        build_common_base(read_panel(spark, root), dims.city_country_rollup(spark, root), "latest"),
+        dims.theme_indicator_means(spark, root)))
 
 
 def build_fused_base(common: DataFrame, themes: DataFrame) -> DataFrame:
@@ -127,11 +134,12 @@ def build_fused_base(common: DataFrame, themes: DataFrame) -> DataFrame:
 def fused_base(spark: SparkSession, root: str, output: str | None = None, panel_path: str | None = None) -> DataFrame:
     """Wide table B: latest-year common base with every theme's filtered indicator means.
 
-    With `output`, table B is written there with, beside it, the theme completeness
-    report, the pairwise correlation table and its per-theme summary.
+    Table B is written at `output` (by default the job's folder in the work folder) with,
+    beside it, the theme completeness report, the pairwise correlation table and its summary.
     """
-    common = common_base(spark, root, "latest", panel_path=panel_path)
+    common = build_common_base(read_panel(spark, root, panel_path), dims.city_country_rollup(spark, root), "latest")
     fused = build_fused_base(common, dims.theme_indicator_means(spark, root))
+    output = output or table_home(spark, "fused_base", root, A_INPUTS)
     if not output:
         return fused
     from airlens.plans import correlations, profiles
@@ -165,11 +173,13 @@ def theme_correlation_job(spark: SparkSession, root: str, output: str | None = N
                           panel_path: str | None = None) -> DataFrame:
     """Per theme: filter, pivot, join to the base and correlate each pollutant with each indicator, listwise.
 
-    With `output`, each theme's wide table and the correlation table are written under it.
+    Each theme's wide table and the correlation table are written under `output` (by default
+    the job's folder in the work folder).
     """
-    common = common_base(spark, root, "latest", panel_path=panel_path)
+    common = build_common_base(read_panel(spark, root, panel_path), dims.city_country_rollup(spark, root), "latest")
     themes = dims.theme_indicator_means(spark, root)
     result = theme_correlations(common, themes)
+    output = output or table_home(spark, "theme_correlation_job", root, A_INPUTS)
     if output:
         for theme in dims.THEME_PREFIXES:
             cols = sorted(r.column_name for r in themes.where(F.col("theme") == theme)

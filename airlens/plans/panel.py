@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from airlens.functions.columns import (PANEL_UNIT, POLLUTANT_CODES, decimal_rounding_sql, is_number,
                                       round_half_away)
-from airlens.operators.clean import filter_valid_readings, latest_per_key, sigma_clip
+from airlens.operators.clean import clip_with_profile, filter_valid_readings, latest_per_key
 from airlens.operators.quantiles import grouped_stats
 from airlens.sources.archive import DEFAULT_MONTHS, DEFAULT_YEARS, first_files, read_reading_archive
 from airlens.sources.sinks import write_table
-from airlens.sources.stages import stage
+from airlens.sources.stages import stage, table_home
 from airlens.sources.tables import (COUNTRIES, POLLUTANTS, READINGS, STATIONS, fresh_dir, load, path_exists,
                                     table_path)
 
 PANEL_KEYS = ["year", "country_code", "parameter"]
+PANEL_INPUTS = (READINGS, STATIONS, COUNTRIES)
 PANEL_COLUMNS = ["year", "country_code", "country_name", "parameter", "average", "median", "min", "max",
                  "std", "measurement_count", "unit"]
 
@@ -36,9 +37,10 @@ def latest_listings(listings: DataFrame) -> DataFrame:
 
 def station_countries(listings: DataFrame) -> DataFrame:
     """station_id → upper-cased ISO2 code of its latest listing; stations without a code are left out."""
+    latest = latest_per_key(listings.select("station_id", "fetched_at", "page_no", F.col("country.code").alias("_code")),
+                            ["station_id"], ["fetched_at", "page_no"], ["_code"])
     return (
-        latest_listings(listings)
-        .select("station_id", F.upper(F.col("country.code")).alias("country_code"))
+        latest.select("station_id", F.upper(F.col("_code")).alias("country_code"))
         .where(F.col("country_code").isNotNull())
     )
 
@@ -69,8 +71,8 @@ def _rounded_stats(stats: DataFrame) -> DataFrame:
 
 def country_panel(valid: DataFrame, countries: DataFrame, clip_k: float = 3.0) -> DataFrame:
     """Pool readings per (country, year, pollutant), clip at k σ once, and summarise the kept values."""
-    kept = sigma_clip(valid.select(*PANEL_KEYS, "value"), PANEL_KEYS, "value", clip_k)
-    stats = _rounded_stats(grouped_stats(kept, PANEL_KEYS, "value"))
+    kept, widest = clip_with_profile(valid.select(*PANEL_KEYS, "value"), PANEL_KEYS, "value", clip_k)
+    stats = _rounded_stats(grouped_stats(kept, PANEL_KEYS, "value", distinct_bound=widest))
     names = countries.select(F.col("code_iso2").alias("country_code"), F.col("name").alias("country_name"))
     return stats.join(names, "country_code", "left").select(
         *[c if c != "unit" else F.lit(PANEL_UNIT).alias("unit") for c in PANEL_COLUMNS]
@@ -80,15 +82,14 @@ def country_panel(valid: DataFrame, countries: DataFrame, clip_k: float = 3.0) -
 def annual_country_stats(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The central panel: clipped statistics of readings per country, year and pollutant.
 
-    With `output`, the panel is written there as a table (replacing an earlier one) and read back.
+    The panel is written as a table at `output` (by default the job's folder in the work
+    folder), replacing an earlier one, and read back.
     """
     panel = country_panel(valid_readings(spark, root), load(spark, root, COUNTRIES))
+    output = output or table_home(spark, "annual_country_stats", root, PANEL_INPUTS)
     return write_table(panel, output) if output else panel
 
 
-PANEL_INPUTS = (READINGS, STATIONS, COUNTRIES)
-
-
 def read_panel(spark: SparkSession, root: str, panel_path: str | None = None) -> DataFrame:
     """The panel from a written table when given, else the panel stage table of root's readings."""
     if panel_path:
@@ -175,9 +176,10 @@ def air_quality_extract_job(spark: SparkSession, root: str, output: str | None =
     Falls back to the catalog snapshot when the archive gives fewer than
     `min_rows` panel rows.  The chosen panel is written to `output/panel`; when a
     completed panel is already there (a restart), it is returned as it is.  Without
-    `output`, a new folder under the work folder is used.
+    `output`, the job's folder for these inputs in the work folder is used.
     """
-    output = output or fresh_dir(spark, "air-quality-extract")
+    output = output or table_home(spark, "air_quality_extract_job", root, PANEL_INPUTS) or fresh_dir(
+        spark, "air-quality-extract")
     final_path = f"{output.rstrip('/')}/panel"
     if path_exists(spark, final_path):
         return spark.read.parquet(final_path)

@@ -17,8 +17,9 @@ from airlens.functions.columns import POLLUTANT_CODES, POLLUTION_COLUMNS, decima
 from airlens.operators.quantiles import grouped_stats
 from airlens.plans import dimensions as dims
 from airlens.plans.bases import ANALYSIS_BASE_SQL, FUSED_BASE_SQL, GDP, read_analysis_base, read_fused_base
-from airlens.plans.panel import ANNUAL_COUNTRY_STATS_SQL, read_panel
+from airlens.plans.panel import ANNUAL_COUNTRY_STATS_SQL, PANEL_INPUTS, read_panel
 from airlens.sources.sinks import export_records_json
+from airlens.sources.stages import table_home
 from airlens.sources.tables import COUNTRIES, POLLUTANTS, load
 
 DESCRIBED_COLUMNS = (*POLLUTION_COLUMNS, "n_cities", "urban_population_total", "pollution_index")
@@ -45,8 +46,10 @@ def nest_panel(panel: DataFrame) -> DataFrame:
 
 
 def dashboard_export(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """One nested serving document per country; with `output`, written as JSON records keeping null fields."""
+    """One nested serving document per country, written as JSON records that keep null fields at `output`
+    (by default the job's folder in the work folder)."""
     docs = nest_panel(read_panel(spark, root))
+    output = output or table_home(spark, "dashboard_export", root, PANEL_INPUTS)
     if output:
         export_records_json(docs, output)
     return docs

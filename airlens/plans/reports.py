@@ -19,7 +19,8 @@ from airlens.plans import dimensions as dims
 from airlens.plans.bases import FOSSIL, GDP, INDUSTRY, LIFE_EXPECTANCY, URBAN
 from airlens.plans.panel import ANNUAL_COUNTRY_STATS_SQL, STATION_CATALOG_SQL, read_panel, station_catalog
 from airlens.sources.sinks import write_table_csv
-from airlens.sources.tables import COUNTRIES, POLLUTANTS, REGIONS, load
+from airlens.sources.stages import table_home
+from airlens.sources.tables import COUNTRIES, INDICATOR_VALUES, POLLUTANTS, READINGS, REGIONS, STATIONS, load
 
 PM25 = "pm25"
 NO2 = "no2"
@@ -395,7 +396,8 @@ FLAT_NAMES = ("gdp_per_capita", "urban_pct", "industry_pct", "life_expectancy")
 
 
 def flat_export(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """PM2.5 country-years with four same-year indicators, NULL where absent; optionally written as headed CSV."""
+    """PM2.5 country-years with four same-year indicators, NULL where absent, written as a headed CSV export
+    at `output` (by default the job's folder in the work folder)."""
     p = read_panel(spark, root).where(F.col("parameter") == PM25)
     c = _countries(spark, root).select(F.col("code_iso2").alias("country_code"), F.col("name").alias("_cname"),
                                        "region_code")
@@ -404,6 +406,8 @@ def flat_export(spark: SparkSession, root: str, output: str | None = None) -> Da
            .join(ind, ["country_code", "year"], "left")
            .select("country_code", F.col("_cname").alias("country_name"), "region_name", "year", "parameter",
                    "average", "median", *FLAT_NAMES))
+    output = output or table_home(spark, "flat_export", root, (READINGS, STATIONS, COUNTRIES, INDICATOR_VALUES,
+                                                              REGIONS))
     if output:
         write_table_csv(out, output)
     return out

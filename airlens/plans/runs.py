@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from airlens.plans import (bases, components, correlations, dimensions, models, panel, profiles, similarity,
                            trends)
 from airlens.sources.sinks import export_records_json, write_table
+from airlens.sources.stages import table_home
 from airlens.sources.tables import fresh_dir, path_exists
 
 REPORT_SCHEMA = "stage string, position int, rows bigint, status string"
+STUDY_INPUTS = ("air_readings", "station_listings", "countries", "geo_regions", "pollutants", "city_records",
+                "indicator_values", "indicator_catalog")
 
 
 @dataclass
@@ -96,9 +99,12 @@ FUSION_STAGES = (
 
 def main_study_run(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The whole study in order: extraction, dimensions, bases, theme jobs and analyses, with a stage report."""
-    return run_stages(spark, root, STUDY_STAGES, output or fresh_dir(spark, "main-study"))
+    output = output or table_home(spark, "main_study_run", root, STUDY_INPUTS) or fresh_dir(spark, "main-study")
+    return run_stages(spark, root, STUDY_STAGES, output)
 
 
 def fusion_analysis_run(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Fusion, advanced analyses and the serving export in order, with a stage report."""
-    return run_stages(spark, root, FUSION_STAGES, output or fresh_dir(spark, "fusion-analysis"))
+    output = output or table_home(spark, "fusion_analysis_run", root, STUDY_INPUTS) or fresh_dir(
+        spark, "fusion-analysis")
+    return run_stages(spark, root, FUSION_STAGES, output)

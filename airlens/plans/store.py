@@ -9,6 +9,8 @@ aggregate per rule.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,15 @@ from airlens.functions.columns import decimal_rounding_sql, round_half_away
 from airlens.plans import dimensions as dims
 from airlens.plans.panel import ANNUAL_COUNTRY_STATS_SQL, read_panel
 from airlens.sources.sinks import write_table
+from airlens.sources.stages import table_home
 from airlens.sources.tables import (CITIES, COUNTRIES, INDICATOR_CATALOG, INDICATOR_REVISIONS, INDICATOR_VALUES,
                                     POLLUTANTS, READINGS, STATIONS, load)
 
 KEY = ["economy", "year", "indicator_code"]
 STORE_COLUMNS = ["economy", "year", "indicator_code", "indicator_name", "value", "is_estimate", "updated_at"]
 REVISION_YEARS = (2000, 2030)
+UPSERT_INPUTS = (INDICATOR_VALUES, INDICATOR_REVISIONS, COUNTRIES)
+CHECKED_TABLES = (READINGS, STATIONS, CITIES, INDICATOR_REVISIONS, COUNTRIES, INDICATOR_CATALOG)
 
 
 def indicator_target(spark: SparkSession, root: str) -> DataFrame:
@@ -69,9 +74,15 @@ def insert_if_absent(target: DataFrame, first: DataFrame) -> DataFrame:
 
 
 def indicator_revision_upsert(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Apply indicator revisions as upserts; with `output`, the result is written there as a new snapshot."""
+    """Apply indicator revisions as upserts, written as a new snapshot of the indicator table.
+
+    The snapshot goes to `output`, by default a new folder under the job's folder in the work
+    folder; the table it was computed from is never overwritten.
+    """
     revs = eligible_revisions(load(spark, root, INDICATOR_REVISIONS), load(spark, root, COUNTRIES))
     result = upsert(indicator_target(spark, root), pick_revision(revs, latest=True)).select(*STORE_COLUMNS)
+    home = table_home(spark, "indicator_revision_upsert", root, UPSERT_INPUTS)
+    output = output or (f"{home}/snapshot-{uuid.uuid4().hex[:12]}" if home else None)
     return write_table(result, output) if output else result
 
 
@@ -113,7 +124,10 @@ def _rule(name: str, offending: DataFrame, key: Column, count: Column | None = N
 
 
 def constraint_violations(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Report of rows breaking the store's declared constraints, per table and rule (zero counts included)."""
+    """Report of rows breaking the store's declared constraints, per table and rule (zero counts included).
+
+    The report is written at `output` (by default the job's folder in the work folder).
+    """
     readings = load(spark, root, READINGS)
     stations = load(spark, root, STATIONS)
     cities = load(spark, root, CITIES)
@@ -137,6 +151,7 @@ def constraint_violations(spark: SparkSession, root: str, output: str | None = N
     out = rules[0]
     for r in rules[1:]:
         out = out.unionByName(r)
+    output = output or table_home(spark, "constraint_violations", root, CHECKED_TABLES)
     return write_table(out, output) if output else out
 
 

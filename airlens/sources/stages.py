@@ -80,3 +80,35 @@ def stage(spark: SparkSession, name: str, root: str, tables: Sequence[str],
         if not fs.rename(src, dst) and not fs.exists(done):
             raise RuntimeError(f"could not publish stage table {final}")
     return spark.read.parquet(final)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise df in the cluster's checkpoint folder (taken from spark.checkpoint.dir when the context
+    has none yet), cutting its lineage.  Iterative jobs need it, so a missing folder is an error."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        path = _checkpoint_dir(df.sparkSession)
+        if path is None:
+            raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs checkpoint there")
+        sc.setCheckpointDir(path)
+    return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """A small intermediate that several steps read: checkpointed when a checkpoint folder is known,
+    so it is computed once; otherwise left lazy."""
+    if df.sparkSession.sparkContext.getCheckpointDir() is None and _checkpoint_dir(df.sparkSession) is None:
+        return df
+    return checkpoint(df)
+
+
+def table_home(spark: SparkSession, name: str, root: str, tables: Sequence[str]) -> str | None:
+    """The default folder where job `name` writes its tables for these inputs, or None without a work folder.
+
+    The path depends on the job, the inputs' fingerprint and the library's source, so a
+    rerun over the same inputs finds (and replaces or resumes) the same tables.
+    """
+    base = _checkpoint_dir(spark)
+    if base is None:
+        return None
+    return f"{base}/airlens-tables/{name}-{fingerprint(spark, root, tables, name)}"

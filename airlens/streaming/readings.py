@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from airlens.functions.columns import round_half_away
 from airlens.plans.panel import MONTHLY_STATION_STATS_SQL, tag_valid_readings
 from airlens.sources.tables import POLLUTANTS, READINGS, STATIONS, fresh_dir, load, table_path
+from airlens.sources.sinks import write_table
+from airlens.sources.stages import table_home
 from airlens.streaming import versions
 
 KEYS = ["location_id", "parameter", "year", "month"]
@@ -68,12 +70,12 @@ def run_reading_stream(spark: SparkSession, root: str, source: str, work: str, f
     if final is None:
         final = spark.createDataFrame([], "location_id bigint, parameter string, year int, month int, value double, "
                                           "k bigint")
-    return histogram_stats(final, load(spark, root, POLLUTANTS))
+    return write_table(histogram_stats(final, load(spark, root, POLLUTANTS)), f"{work}/station_month_stats")
 
 
 def reading_stream_monthly_stats(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Readings arriving as a stream, kept as station-month statistics equal to the batch result."""
-    work = work or fresh_dir(spark, "reading-stream")
+    work = work or table_home(spark, "reading_stream_monthly_stats", root, (READINGS, STATIONS, POLLUTANTS)) or fresh_dir(spark, "reading-stream")
     return run_reading_stream(spark, root, table_path(root, READINGS), work)
 
 

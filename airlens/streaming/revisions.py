@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from airlens.plans.store import (INDICATOR_REVISION_UPSERT_SQL, KEY, STORE_COLUMNS, eligible_revisions,
                                   indicator_target, pick_revision)
-from airlens.sources.tables import COUNTRIES, INDICATOR_REVISIONS, fresh_dir, load, table_path
+from airlens.sources.tables import COUNTRIES, INDICATOR_REVISIONS, INDICATOR_VALUES, fresh_dir, load, table_path
+from airlens.sources.stages import table_home
 from airlens.streaming import versions
 
 
@@ -63,7 +64,7 @@ def run_revision_stream(spark: SparkSession, root: str, source: str, work: str,
 
 def indicator_revision_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Streaming upsert of indicator revisions; after the whole stream it equals the batch upsert."""
-    work = work or fresh_dir(spark, "indicator-revision-stream")
+    work = work or table_home(spark, "indicator_revision_stream", root, (INDICATOR_VALUES, INDICATOR_REVISIONS, COUNTRIES)) or fresh_dir(spark, "indicator-revision-stream")
     return run_revision_stream(spark, root, table_path(root, INDICATOR_REVISIONS), work)
 
 
