@@ -145,3 +145,40 @@ __all__ = [
     "sigma_clip", "zscore_filter", "count_present", "quality_flags", "min_max_index", "quantile_classes",
     "is_number",
 ]
+
+
+def select_rename(df: DataFrame, keep: Sequence[str] = (), prefixes: Sequence[str] = (),
+                  rename: dict[str, str] | None = None) -> DataFrame:
+    """Keep the listed columns and those starting with a prefix, in table order, skipping absent ones;
+    then rename."""
+    wanted = set(keep)
+    cols = [c for c in df.columns if c in wanted or any(c.startswith(p) for p in prefixes)]
+    return df.select(*cols).withColumnsRenamed({k: v for k, v in (rename or {}).items() if k in cols})
+
+
+def drop_incomplete(df: DataFrame, cols: Sequence[str], how: str = "any", thresh: int | None = None,
+                    years: Sequence[int] | None = None, year: str = "year") -> DataFrame:
+    """Drop rows missing any (or all, or more than len(cols) − thresh) of `cols`; optionally keep listed years."""
+    out = df.dropna(how=how, thresh=thresh, subset=list(cols))
+    return out.where(F.col(year).isin(list(years))) if years is not None else out
+
+
+def union_sources(dfs: Sequence[DataFrame]) -> DataFrame:
+    """Append tables by column name, keeping duplicates; a column absent from a table is NULL there."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out
+
+
+def prune_orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str | None = None,
+                  mode: str = "cascade") -> DataFrame:
+    """Repair rows whose foreign key has no parent: drop them ('cascade') or set the key NULL ('set_null')."""
+    keys = parent.select(F.col(pk or fk).alias(fk)).distinct()
+    if mode == "cascade":
+        return child.join(keys, fk, "left_semi")
+    if mode == "set_null":
+        flagged = keys.withColumn("_has_parent", F.lit(True))
+        return child.join(flagged, fk, "left").withColumn(
+            fk, F.when(F.col("_has_parent"), F.col(fk))).drop("_has_parent").select(*child.columns)
+    raise ValueError(f"unknown mode {mode}")

@@ -33,6 +33,20 @@ def read_table_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("header", "true").option("nullValue", None).csv(path)
 
 
-def export_records_json(df: DataFrame, path: str) -> None:
-    """Write result rows as JSON records, keeping null fields instead of dropping them."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+def export_records_json(df: DataFrame, path: str, rename: dict[str, str] | None = None,
+                        false_when_null: tuple[str, ...] = (), zero_when_null: tuple[str, ...] = ()) -> None:
+    """Write result rows as JSON records: NaN becomes null, null fields are kept rather than dropped,
+    fields may be renamed, and listed flags (or numbers) that are null are written as false (or 0)."""
+    from pyspark.sql import functions as F
+
+    cols = []
+    for name, dtype in df.dtypes:
+        c = F.col(name)
+        if dtype in ("double", "float"):
+            c = F.when(~F.isnan(c), c)
+        if name in false_when_null:
+            c = F.coalesce(c, F.lit(False))
+        if name in zero_when_null:
+            c = F.coalesce(c, F.lit(0))
+        cols.append(c.alias((rename or {}).get(name, name)))
+    df.select(*cols).write.mode("overwrite").option("ignoreNullFields", "false").json(path)

@@ -102,3 +102,12 @@ def test_csv_and_json_sinks_round_trip(spark, scratch_dir):
     records = [json.loads(line) for f in os.listdir(jpath) if f.endswith(".json")
                for line in open(os.path.join(jpath, f))]
     assert {"code": "NA", "name": "Namibia", "pop": None} in records
+
+
+def test_json_records_clean_nan_flags_and_names(spark, scratch_dir):
+    df = spark.createDataFrame([("x", float("nan"), None, None)], "name string, r double, sig boolean, imp double")
+    path = os.path.join(scratch_dir, "records")
+    export_records_json(df, path, rename={"r": "correlation"}, false_when_null=("sig",), zero_when_null=("imp",))
+    records = [json.loads(line) for f in os.listdir(path) if f.endswith(".json")
+               for line in open(os.path.join(path, f))]
+    assert records == [{"name": "x", "correlation": None, "sig": False, "imp": 0.0}]
