@@ -11,8 +11,9 @@ from airlens.operators.correlate import pearson_by, with_p_value
 from airlens.operators.reshape import pivot_values, to_map
 from airlens.plans import dimensions as dims
 from airlens.plans.panel import ANNUAL_COUNTRY_STATS_SQL, read_panel
-from airlens.sources.sinks import write_table
+from airlens.sources.sinks import publish, write_table
 from airlens.sources.stages import stage, table_home
+from airlens.sources.tables import path_exists
 
 A_INPUTS = ("air_readings", "station_listings", "countries", "city_records", "indicator_values",
             "indicator_catalog")
@@ -59,14 +60,16 @@ def common_base(spark: SparkSession, root: str, period: str = "latest", output:
     The latest-year and all-year bases are written under `output` (by default the job's folder in
     the work folder) and the requested one is returned.
     """
-    panel = read_panel(spark, root, panel_path)
-    rollup = dims.city_country_rollup(spark, root)
-    output = output or table_home(spark, "common_base", root, A_INPUTS[:4])
-    if output:
-        written = {p: write_table(build_common_base(panel, rollup, p), f"{output}/common_base_{p}")
+    def build(path):
+        panel = read_panel(spark, root, panel_path)
+        rollup = dims.city_country_rollup(spark, root)
+        if not path:
+            return build_common_base(panel, rollup, period)
+        written = {p: write_table(build_common_base(panel, rollup, p), f"{path}/common_base_{p}")
                    for p in ("latest", "all")}
         return written[period]
-    return build_common_base(panel, rollup, period)
+
+    return publish(build, output, table_home(spark, "common_base", root, A_INPUTS[:4]), f"common_base_{period}")
 
 
 def build_analysis_base(panel: DataFrame, rollup: DataFrame, latest: DataFrame) -> DataFrame:
@@ -99,16 +102,18 @@ def analysis_base(spark: SparkSession, root: str, output: str | None = None,
 
     Table A is written at `output` (by default the job's folder in the work folder) and read back.
     """
-    panel = read_panel(spark, root, panel_path)
-    base = build_analysis_base(panel, dims.city_country_rollup(spark, root), dims.latest_indicator_values(spark, root))
-    output = output or table_home(spark, "analysis_base", root, A_INPUTS)
-    return write_table(base, output) if output else base
+    def build(path):
+        panel = read_panel(spark, root, panel_path)
+        base = build_analysis_base(panel, dims.city_country_rollup(spark, root),
+                                   dims.latest_indicator_values(spark, root))
+        return write_table(base, path) if path else base
+
+    return publish(build, output, table_home(spark, "analysis_base", root, A_INPUTS))
 
 
 def read_analysis_base(spark: SparkSession, root: str) -> DataFrame:
-    """Wide table A as a stage table of root's tables, for the analyses that read it."""
-    return stage(spark, "analysis_base", root, A_INPUTS, lambda: build_analysis_base(
-        read_panel(spark, root), dims.city_country_rollup(spark, root), dims.latest_indicator_values(spark, root)))
+    """Wide table A of root's tables (built once, then reused), for the analyses that read it."""
+    return analysis_base(spark, root)
 
 
 def read_fused_base(spark: SparkSession, root: str) -> DataFrame:
@@ -137,19 +142,25 @@ def fused_base(spark: SparkSession, root: str, output: str | None = None, panel_
     Table B is written at `output` (by default the job's folder in the work folder) with,
     beside it, the theme completeness report, the pairwise correlation table and its summary.
     """
-    common = build_common_base(read_panel(spark, root, panel_path), dims.city_country_rollup(spark, root), "latest")
-    fused = build_fused_base(common, dims.theme_indicator_means(spark, root))
-    output = output or table_home(spark, "fused_base", root, A_INPUTS)
-    if not output:
-        return fused
-    from airlens.plans import correlations, profiles
-
-    out = output.rstrip("/")
-    written = write_table(fused, f"{out}/fused_base")
-    write_table(profiles.theme_completeness(spark, root), f"{out}/theme_completeness")
-    pairs = write_table(correlations.pearson_pairwise_of(written), f"{out}/pearson_pairwise")
-    write_table(correlations.correlation_summary_of(pairs), f"{out}/correlation_summary")
-    return written
+    def build(path):
+        common = build_common_base(read_panel(spark, root, panel_path), dims.city_country_rollup(spark, root),
+                                   "latest")
+        fused = build_fused_base(common, dims.theme_indicator_means(spark, root))
+        if not path:
+            return fused
+        from airlens.plans import correlations, profiles
+
+        out = path.rstrip("/")
+        written = write_table(fused, f"{out}/fused_base")
+        write_table(profiles.theme_completeness(spark, root), f"{out}/theme_completeness")
+        pairs = write_table(correlations.pearson_pairwise_of(written), f"{out}/pearson_pairwise")
+        write_table(correlations.correlation_summary_of(pairs), f"{out}/correlation_summary")
+        return written
+
+    home = table_home(spark, "fused_base", root, A_INPUTS)
+    if output is None and home is not None and path_exists(spark, f"{home}/correlation_summary"):
+        return spark.read.parquet(f"{home}/fused_base")
+    return publish(build, output, home, "correlation_summary")
 
 
 def theme_correlations(common: DataFrame, themes: DataFrame, min_n: int = 10) -> DataFrame:
@@ -176,18 +187,21 @@ def theme_correlation_job(spark: SparkSession, root: str, output: str | None = N
     Each theme's wide table and the correlation table are written under `output` (by default
     the job's folder in the work folder).
     """
-    common = build_common_base(read_panel(spark, root, panel_path), dims.city_country_rollup(spark, root), "latest")
-    themes = dims.theme_indicator_means(spark, root)
-    result = theme_correlations(common, themes)
-    output = output or table_home(spark, "theme_correlation_job", root, A_INPUTS)
-    if output:
+    def build(path):
+        common = build_common_base(read_panel(spark, root, panel_path), dims.city_country_rollup(spark, root),
+                                   "latest")
+        themes = dims.theme_indicator_means(spark, root)
+        result = theme_correlations(common, themes)
+        if not path:
+            return result
         for theme in dims.THEME_PREFIXES:
             cols = sorted(r.column_name for r in themes.where(F.col("theme") == theme)
                           .select("column_name").distinct().collect())
             wide = pivot_values(themes.where(F.col("theme") == theme), ["economy"], "column_name", "value", cols)
-            write_table(wide, f"{output}/wide_{theme}")
-        result = write_table(result, f"{output}/correlations")
-    return result
+            write_table(wide, f"{path}/wide_{theme}")
+        return write_table(result, f"{path}/correlations")
+
+    return publish(build, output, table_home(spark, "theme_correlation_job", root, A_INPUTS), "correlations")
 
 
 # Reference SQL (DuckDB dialect) over the landed tables registered under their names.

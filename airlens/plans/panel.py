@@ -19,8 +19,8 @@ from airlens.functions.columns import (PANEL_UNIT, POLLUTANT_CODES, decimal_roun
 from airlens.operators.clean import clip_with_profile, filter_valid_readings, latest_per_key
 from airlens.operators.quantiles import grouped_stats
 from airlens.sources.archive import DEFAULT_MONTHS, DEFAULT_YEARS, first_files, read_reading_archive
-from airlens.sources.sinks import write_table
-from airlens.sources.stages import stage, table_home
+from airlens.sources.sinks import publish, write_table
+from airlens.sources.stages import table_home
 from airlens.sources.tables import (COUNTRIES, POLLUTANTS, READINGS, STATIONS, fresh_dir, load, path_exists,
                                     table_path)
 
@@ -85,16 +85,18 @@ def annual_country_stats(spark: SparkSession, root: str, output: str | None = No
     The panel is written as a table at `output` (by default the job's folder in the work
     folder), replacing an earlier one, and read back.
     """
-    panel = country_panel(valid_readings(spark, root), load(spark, root, COUNTRIES))
-    output = output or table_home(spark, "annual_country_stats", root, PANEL_INPUTS)
-    return write_table(panel, output) if output else panel
+    def build(path):
+        panel = country_panel(valid_readings(spark, root), load(spark, root, COUNTRIES))
+        return write_table(panel, path) if path else panel
+
+    return publish(build, output, table_home(spark, "annual_country_stats", root, PANEL_INPUTS))
 
 
 def read_panel(spark: SparkSession, root: str, panel_path: str | None = None) -> DataFrame:
-    """The panel from a written table when given, else the panel stage table of root's readings."""
+    """The panel from a written table when given, else root's panel table (built once, then reused)."""
     if panel_path:
         return spark.read.parquet(panel_path)
-    return stage(spark, "panel", root, PANEL_INPUTS, lambda: annual_country_stats(spark, root))
+    return annual_country_stats(spark, root)
 
 
 def reading_archive_sample(spark: SparkSession, root: str, years: Sequence[int] = DEFAULT_YEARS,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from airlens.functions.columns import decimal_rounding_sql, round_half_away
 from airlens.plans import dimensions as dims
 from airlens.plans.panel import ANNUAL_COUNTRY_STATS_SQL, read_panel
-from airlens.sources.sinks import write_table
+from airlens.sources.sinks import publish, write_table
 from airlens.sources.stages import table_home
 from airlens.sources.tables import (CITIES, COUNTRIES, INDICATOR_CATALOG, INDICATOR_REVISIONS, INDICATOR_VALUES,
                                     POLLUTANTS, READINGS, STATIONS, load)
@@ -151,8 +151,8 @@ def constraint_violations(spark: SparkSession, root: str, output: str | None = N
     out = rules[0]
     for r in rules[1:]:
         out = out.unionByName(r)
-    output = output or table_home(spark, "constraint_violations", root, CHECKED_TABLES)
-    return write_table(out, output) if output else out
+    return publish(lambda path: write_table(out, path) if path else out, output,
+                   table_home(spark, "constraint_violations", root, CHECKED_TABLES))
 
 
 def prune_orphan_readings(spark: SparkSession, root: str) -> DataFrame:

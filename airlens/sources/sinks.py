@@ -50,3 +50,25 @@ def export_records_json(df: DataFrame, path: str, rename: dict[str, str] | None
             c = F.coalesce(c, F.lit(0))
         cols.append(c.alias((rename or {}).get(name, name)))
     df.select(*cols).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
+def publish(build, output: str | None, home: str | None, last: str | None = None):
+    """Write a job's tables and return the result read back.
+
+    An explicit `output` is always rewritten, replacing an earlier table.  The default
+    `home` depends only on the inputs and the code, so when its last table (`last`, a
+    sub-folder, or the folder itself) is complete the result is read instead of being
+    rebuilt, and tables that other readers may hold open are never replaced.
+    `build(path)` writes under path and returns the result DataFrame; None writes nothing.
+    """
+    if output:
+        return build(output)
+    if home is None:
+        return build(None)
+    from airlens.sources.tables import path_exists
+
+    done = f"{home}/{last}" if last else home
+    spark = SparkSession.active()
+    if path_exists(spark, done):
+        return spark.read.parquet(done)
+    return build(home)

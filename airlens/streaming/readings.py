@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions.columns import round_half_away
 from airlens.plans.panel import MONTHLY_STATION_STATS_SQL, tag_valid_readings
-from airlens.sources.tables import POLLUTANTS, READINGS, STATIONS, fresh_dir, load, table_path
+from airlens.sources.tables import POLLUTANTS, READINGS, STATIONS, fresh_dir, load, path_exists, table_path
 from airlens.sources.sinks import write_table
 from airlens.sources.stages import table_home
 from airlens.streaming import versions
@@ -66,11 +66,16 @@ def run_reading_stream(spark: SparkSession, root: str, source: str, work: str, f
     query = (versions.file_stream(spark, source, schema, files_per_batch).writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
+    done = versions.committed(spark, state_root)
     final = versions.latest(spark, state_root)
     if final is None:
         final = spark.createDataFrame([], "location_id bigint, parameter string, year int, month int, value double, "
                                           "k bigint")
-    return write_table(histogram_stats(final, load(spark, root, POLLUTANTS)), f"{work}/station_month_stats")
+    # The table is written once per state version, so a rerun reads it instead of replacing files in use.
+    table = f"{work}/station_month_stats/batch={done[-1] if done else -1:012d}"
+    if path_exists(spark, table):
+        return spark.read.parquet(table)
+    return write_table(histogram_stats(final, load(spark, root, POLLUTANTS)), table)
 
 
 def reading_stream_monthly_stats(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
