@@ -18,6 +18,7 @@ from airlens.functions.columns import safe_corr
 
 from airlens.functions.distributions import chi2_test_p, normal_cdf, normal_quantile, r_test_p
 from airlens.operators.ranks import rank_table
+from airlens.sources.stages import materialize
 
 
 def named_values(cols: Sequence[str], key: str = "k", value: str = "v") -> Column:
@@ -95,6 +96,8 @@ def chi_square_tests(counts: DataFrame, by: Sequence[str], row: str, col: str, n
     if not by:
         counts = counts.withColumn("_one", F.lit(1))
         return chi_square_tests(counts, ["_one"], row, col, n, yates).drop("_one")
+    # The table of counts is small (one row per cell) and is read four times below.
+    counts = materialize(counts.select(*by, row, col, n))
     rows = counts.groupBy(*by, row).agg(F.sum(n).alias("_rowsum"))
     cols = counts.groupBy(*by, col).agg(F.sum(n).alias("_colsum"))
     shape = counts.groupBy(*by).agg(F.sum(n).alias("_total"), F.count_distinct(row).alias("_nrows"),

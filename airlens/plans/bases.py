@@ -12,7 +12,7 @@ from airlens.operators.reshape import pivot_values, to_map
 from airlens.plans import dimensions as dims
 from airlens.plans.panel import ANNUAL_COUNTRY_STATS_SQL, read_panel
 from airlens.sources.sinks import publish, write_table
-from airlens.sources.stages import stage, table_home
+from airlens.sources.stages import table_home
 from airlens.sources.tables import path_exists
 
 A_INPUTS = ("air_readings", "station_listings", "countries", "city_records", "indicator_values",
@@ -117,10 +117,8 @@ def read_analysis_base(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_fused_base(spark: SparkSession, root: str) -> DataFrame:
-    """Wide table B as a stage table of root's tables."""
-    return stage(spark, "fused_base", root, A_INPUTS, lambda: build_fused_base(
-        build_common_base(read_panel(spark, root), dims.city_country_rollup(spark, root), "latest"),
-        dims.theme_indicator_means(spark, root)))
+    """Wide table B of root's tables (built once with its side reports, then reused)."""
+    return fused_base(spark, root)
 
 
 def build_fused_base(common: DataFrame, themes: DataFrame) -> DataFrame:
@@ -152,7 +150,8 @@ def fused_base(spark: SparkSession, root: str, output: str | None = None, panel_
 
         out = path.rstrip("/")
         written = write_table(fused, f"{out}/fused_base")
-        write_table(profiles.theme_completeness(spark, root), f"{out}/theme_completeness")
+        write_table(profiles.theme_completeness_of(written, dims.theme_indicator_means(spark, root)),
+                    f"{out}/theme_completeness")
         pairs = write_table(correlations.pearson_pairwise_of(written), f"{out}/pearson_pairwise")
         write_table(correlations.correlation_summary_of(pairs), f"{out}/correlation_summary")
         return written

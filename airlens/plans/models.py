@@ -23,6 +23,7 @@ from airlens.operators.correlate import map_values
 from airlens.operators.design import (GROUP, apply_prep, collect_systems, fit_linear, fit_prep, gram,
                                       keep_variables)
 from airlens.plans.bases import read_analysis_base
+from airlens.sources.stages import materialize
 
 TARGET = "pollution_pm25"
 INTERCEPT = "(intercept)"
@@ -96,7 +97,8 @@ def prepared(inp: ModelInput, split: DataFrame) -> DataFrame:
     train = split.where(F.col("role") == "train").select(GROUP, "row")
     stats = fit_prep(train.join(inp.long, "row"), train, inp.variables)
     z = apply_prep(inp.long, split.select(GROUP, "row"), stats, inp.variables)
-    return z.join(split, [GROUP, "row"])
+    # Read by the Gram aggregate and again by the predictions: computed once.
+    return materialize(z.join(split, [GROUP, "row"]))
 
 
 def linear_fits(inp: ModelInput, split: DataFrame, models=("ols",), alpha: dict | None = None):

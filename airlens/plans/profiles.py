@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airlens.functions.columns import POLLUTANT_CODES, POLLUTION_COLUMNS, decimal_rounding_sql, safe_div
+from airlens.functions.columns import POLLUTANT_CODES, POLLUTION_COLUMNS, safe_div
 from airlens.operators.quantiles import grouped_stats
 from airlens.plans import dimensions as dims
 from airlens.plans.bases import ANALYSIS_BASE_SQL, FUSED_BASE_SQL, GDP, read_analysis_base, read_fused_base
@@ -159,9 +159,12 @@ def coverage_sweep(spark: SparkSession, root: str, max_t: int = len(POLLUTANT_CO
 
 def theme_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Per theme of fused table B: columns, rows fully and partly filled and their shares; then an 'all' row."""
-    b = read_fused_base(spark, root).select("features")
-    themes = dims.theme_indicator_means(spark, root).groupBy("theme").agg(
-        F.array_sort(F.collect_set("column_name")).alias("_cols"))
+    return theme_completeness_of(read_fused_base(spark, root), dims.theme_indicator_means(spark, root))
+
+
+def theme_completeness_of(fused: DataFrame, theme_means: DataFrame) -> DataFrame:
+    b = fused.select("features")
+    themes = theme_means.groupBy("theme").agg(F.array_sort(F.collect_set("column_name")).alias("_cols"))
     # One row per (table row, theme): the themes are the catalog's few, so the product stays small.
     filled = b.crossJoin(F.broadcast(themes)).select(
         "theme", F.size("_cols").alias("n_columns"),

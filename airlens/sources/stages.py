@@ -1,20 +1,19 @@
-"""Stage tables: derived tables written once to the shared work folder and reused.
+"""Job tables in the shared work folder, and lineage cuts.
 
 A job that many queries read (the country panel, the wide tables) is written as
 Parquet under the folder named by ``spark.checkpoint.dir``, at a path that
 fingerprints the input files it was built from (their paths, sizes and
-modification times), the stage's name and the library's source.  Later queries read the written table
-instead of rebuilding it, which also cuts their lineage, so a lost executor
-recomputes from the stage rather than from the raw readings.  Changed inputs
-give a new fingerprint and so a new table.  Without a checkpoint folder the
-stage is simply built lazily.
+modification times), the job's name and the library's source.  Later queries
+read the written table instead of rebuilding it, which also cuts their lineage,
+so a lost executor recomputes from the table rather than from the raw readings.
+Changed inputs give a new fingerprint and so a new table.  Without a checkpoint
+folder nothing is written and jobs stay lazy.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,24 +63,6 @@ def fingerprint(spark: SparkSession, root: str, tables: Sequence[str], extra: st
     return h.hexdigest()[:20]
 
 
-def stage(spark: SparkSession, name: str, root: str, tables: Sequence[str],
-          build: Callable[[], DataFrame]) -> DataFrame:
-    """The stage table `name` built from `tables` under root: read if written, else built and written."""
-    base = _checkpoint_dir(spark)
-    if base is None:
-        return build()
-    final = f"{base}/airlens-stages/{name}-{fingerprint(spark, root, tables, name)}"
-    done, fs = _fs(spark, final + "/_SUCCESS")
-    if not fs.exists(done):
-        tmp = f"{final}.tmp-{uuid.uuid4().hex[:12]}"
-        build().write.mode("errorifexists").parquet(tmp)
-        src, _ = _fs(spark, tmp)
-        dst, _ = _fs(spark, final)
-        if not fs.rename(src, dst) and not fs.exists(done):
-            raise RuntimeError(f"could not publish stage table {final}")
-    return spark.read.parquet(final)
-
-
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise df in the cluster's checkpoint folder (taken from spark.checkpoint.dir when the context
     has none yet), cutting its lineage.  Iterative jobs need it, so a missing folder is an error."""
