@@ -13,7 +13,7 @@ ROOT = "sf0.01"
 
 @pytest.fixture(scope="module")
 def table_a():
-    """Wide table A as computed by the reference SQL, one dict per row, ordered by country code."""
+    """Wide table A as computed by the SQL written beside its job, one dict per row, ordered by country code."""
     con = duck(data_root(ROOT))
     df = con.execute(f"SELECT * FROM ({bases.ANALYSIS_BASE_SQL}) ORDER BY country_code").fetchdf()
     rows = []
@@ -170,3 +170,19 @@ def test_theme_correlations_are_listwise(spark):
     a = np.array([theme_rows[[t[1] for t in theme_rows].index(f"E{i:02d}")][4] for i in keep])
     assert got[("pollution_pm25", "ENE.A")].n == len(keep)
     assert got[("pollution_pm25", "ENE.A")].r == pytest.approx(np.corrcoef(x, a)[0, 1], abs=1e-12)
+
+
+def test_kuznets_fit_matches_polyfit(spark, table_a):
+    from airlens.plans import correlations
+
+    pts = [(r["pollution_pm25"], r["indicators"].get("ECO.GDPPC.USD")) for r in table_a]
+    pts = [(y, g) for y, g in pts if y is not None and y == y and g is not None and g > 0]
+    y = np.array([p[0] for p in pts])
+    lx = np.log([p[1] for p in pts])
+    b2, b1, b0 = np.polyfit(lx, y, 2)
+    fit = b0 + b1 * lx + b2 * lx ** 2
+    got = correlations.kuznets_fit(spark, data_root(ROOT)).first()
+    assert got.n == len(pts)
+    assert (got.b0, got.b1, got.b2) == pytest.approx((b0, b1, b2), rel=1e-6)
+    assert got.r2 == pytest.approx(1 - ((y - fit) ** 2).sum() / ((y - y.mean()) ** 2).sum(), abs=1e-9)
+    assert got.inverted_u == bool(b2 < 0)

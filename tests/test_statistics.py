@@ -138,3 +138,11 @@ def test_gram_and_prep_match_numpy(spark):
     filled = np.where(np.isnan(x), np.nanmedian(x, axis=0), x)
     zs = (filled - filled.mean(0)) / filled.std(0)
     assert np.allclose(m, zs.T @ zs)
+
+
+def test_shapiro_wilk_published_example(spark):
+    # The eleven weights of the original Shapiro–Wilk paper; W = 0.78881 and p = 0.006704.
+    x = [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236]
+    out = shapiro_wilk(spark.createDataFrame([("a", float(v)) for v in x], "g string, x double"), ["g"], "x").first()
+    assert out.w == pytest.approx(0.78881, abs=1e-5)
+    assert out.p_value == pytest.approx(0.006704, abs=1e-6)
