@@ -186,3 +186,17 @@ def test_kuznets_fit_matches_polyfit(spark, table_a):
     assert (got.b0, got.b1, got.b2) == pytest.approx((b0, b1, b2), rel=1e-6)
     assert got.r2 == pytest.approx(1 - ((y - fit) ** 2).sum() / ((y - y.mean()) ** 2).sum(), abs=1e-9)
     assert got.inverted_u == bool(b2 < 0)
+
+
+def test_communities_raise_modularity_on_planted_groups(spark):
+    from airlens.plans.similarity import communities
+
+    # Two made-up dense groups joined by one weak edge.
+    edges = [(f"a{i}", f"a{j}", 1.0) for i in range(5) for j in range(i + 1, 5)]
+    edges += [(f"b{i}", f"b{j}", 1.0) for i in range(5) for j in range(i + 1, 5)]
+    edges += [("a0", "b0", 0.1)]
+    out = communities(spark.createDataFrame(edges, "a string, b string, weight double")).collect()
+    label = {r.node: r.community for r in out}
+    assert len({label[f"a{i}"] for i in range(5)}) == 1 and len({label[f"b{i}"] for i in range(5)}) == 1
+    assert label["a1"] != label["b1"]
+    assert out[0].modularity > 0.4
