@@ -27,3 +27,28 @@ def average_rank(df: DataFrame, by: Sequence[str], value: str, name: str) -> Dat
     """Adds the 1-based average rank of `value` within its group (NULL values get a NULL rank)."""
     by = list(by)
     return df.join(rank_table(df, by, value, name), by + [value], "left").select(*df.columns, name)
+
+
+def global_positions(df: DataFrame, order: Sequence[str], name: str = "pos") -> DataFrame:
+    """Adds the 1-based position of each row in the order of `order` (ties broken by the columns given).
+
+    A range-partitioned sort spreads the rows over many tasks; each partition numbers
+    its own rows, and the offsets of the partitions (one count per partition, a small
+    table) are added.  The sorted rows are materialised first, so the counts and the
+    numbering see the same partitions.  Without a checkpoint folder a single ordered
+    window is used instead.
+    """
+    from airlens.sources.stages import materialize
+
+    order = list(order)
+    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        "_pid", F.spark_partition_id())
+    sorted_rows = materialize(sorted_rows)
+    if not sorted_rows.sparkSession.sparkContext.getCheckpointDir():
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    counts = sorted_rows.groupBy("_pid").agg(F.count("*").alias("_c"))
+    offsets = counts.select("_pid", (F.sum("_c").over(Window.orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1))).alias("_off"))
+    local = Window.partitionBy("_pid").orderBy(*order)
+    return sorted_rows.join(F.broadcast(offsets), "_pid").select(
+        *df.columns, (F.coalesce("_off", F.lit(0)) + F.row_number().over(local)).alias(name))

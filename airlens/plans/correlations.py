@@ -21,6 +21,7 @@ from airlens.functions.columns import POLLUTION_COLUMNS, safe_corr
 from airlens.functions.distributions import normal_quantile
 from airlens.operators.correlate import (chi_square_tests, crosstab, map_values, named_values, pairs, pearson_by,
                                          shapiro_wilk, spearman_by, stars, strength, with_p_value)
+from airlens.operators.ranks import global_positions
 from airlens.plans import dimensions as dims
 from airlens.plans.bases import ANALYSIS_BASE_SQL, FUSED_BASE_SQL, GDP, read_analysis_base, read_fused_base
 from airlens.plans.panel import ANNUAL_COUNTRY_STATS_SQL, read_panel
@@ -243,9 +244,9 @@ def qq_points(spark: SparkSession, root: str, column: str = PM25_COLUMN) -> Data
     """Normal quantile-quantile points (Filliben positions) of one column, with the fitted line."""
     a = read_analysis_base(spark, root).select(F.col(column).cast("double").alias("sample")).where(
         F.col("sample").isNotNull())
-    w = Window.partitionBy(F.lit(1)).orderBy("sample")
-    ranked = a.select("sample", F.row_number().over(w).cast("int").alias("i"),
-                      F.count("*").over(Window.partitionBy(F.lit(1))).alias("_n"))
+    n_rows = a.agg(F.count("*").alias("_n"))
+    ranked = global_positions(a, ["sample"], "i").withColumn("i", F.col("i").cast("int")).crossJoin(
+        F.broadcast(n_rows))
     n = F.col("_n").cast("double")
     mn = F.pow(F.lit(0.5), 1 / n)
     pos = F.when(F.col("i") == F.col("_n"), mn).when(F.col("i") == 1, 1 - mn).otherwise(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from airlens.operators.correlate import map_values
 from airlens.operators.design import (GROUP, apply_prep, collect_systems, fit_linear, fit_prep, gram,
                                       keep_variables)
+from airlens.operators.ranks import global_positions
 from airlens.plans.bases import read_analysis_base
 from airlens.sources.stages import materialize
 
@@ -42,9 +43,8 @@ class ModelInput:
 
 def model_input(spark: SparkSession, root: str, min_non_null: int = 5) -> ModelInput:
     a = read_analysis_base(spark, root).where(F.col(TARGET).isNotNull())
-    w = Window.orderBy("country_code")
-    rows = a.select(F.col("country_code").alias("row"), F.col(TARGET).cast("double").alias("y"),
-                    F.row_number().over(w).alias("pos"))
+    rows = global_positions(a.select(F.col("country_code").alias("row"), F.col(TARGET).cast("double").alias("y")),
+                            ["row"], "pos")
     long = a.select(F.col("country_code").alias("row"), F.explode(map_values("indicators")).alias("_e")).select(
         "row", F.col("_e.k").alias("variable"), F.col("_e.v").alias("value"))
     names = sorted(r["variable"] for r in keep_variables(long, min_non_null).collect())

@@ -146,3 +146,13 @@ def test_shapiro_wilk_published_example(spark):
     out = shapiro_wilk(spark.createDataFrame([("a", float(v)) for v in x], "g string, x double"), ["g"], "x").first()
     assert out.w == pytest.approx(0.78881, abs=1e-5)
     assert out.p_value == pytest.approx(0.006704, abs=1e-6)
+
+
+def test_global_positions_number_rows_in_order(spark):
+    from airlens.operators.ranks import global_positions
+
+    rows = [(f"k{i:04d}", float(i % 7)) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(7)
+    got = {r.k: r.pos for r in global_positions(df, ["v", "k"], "pos").collect()}
+    want = {k: i + 1 for i, (k, _) in enumerate(sorted(rows, key=lambda t: (t[1], t[0])))}
+    assert got == want
