@@ -200,3 +200,47 @@ def test_communities_raise_modularity_on_planted_groups(spark):
     assert len({label[f"a{i}"] for i in range(5)}) == 1 and len({label[f"b{i}"] for i in range(5)}) == 1
     assert label["a1"] != label["b1"]
     assert out[0].modularity > 0.4
+
+
+def test_qq_points_match_numpy(spark, table_a):
+    from airlens.functions.distributions import norm_ppf
+    from airlens.plans import correlations
+
+    x = np.sort(_column(table_a, "pollution_pm25"))
+    x = x[~np.isnan(x)]
+    n = len(x)
+    m = (np.arange(1, n + 1) - 0.3175) / (n + 0.365)
+    m[-1] = 0.5 ** (1 / n)
+    m[0] = 1 - m[-1]
+    q = norm_ppf(m)
+    slope, intercept = np.polyfit(q, x, 1)
+    got = sorted(correlations.qq_points(spark, data_root(ROOT)).collect(), key=lambda r: r.i)
+    assert [r.i for r in got] == list(range(1, n + 1))
+    assert np.allclose([r.sample for r in got], x)
+    assert np.allclose([r.theoretical for r in got], q, atol=1e-12)
+    assert got[0].slope == pytest.approx(slope, rel=1e-9) and got[0].intercept == pytest.approx(intercept, rel=1e-9)
+
+
+def test_global_trend_matches_numpy(spark):
+    from airlens.functions.distributions import t_two_sided
+    from airlens.plans import trends
+
+    con = duck(data_root(ROOT))
+    means = con.execute(f"SELECT parameter, year, mean FROM ({trends.PERIOD_MEANS_SQL}) WHERE region = 'all' "
+                        "ORDER BY parameter, year").fetchall()
+    got = {r.parameter: r for r in trends.global_trend(spark, data_root(ROOT)).collect()}
+    for p in {m[0] for m in means}:
+        yr = np.array([m[1] for m in means if m[0] == p], float)
+        v = np.array([m[2] for m in means if m[0] == p], float)
+        if len(yr) < 3:
+            assert p not in got
+            continue
+        slope, icpt = np.polyfit(yr, v, 1)
+        r = np.corrcoef(yr, v)[0, 1]
+        pval = 0.0 if abs(r) >= 1 else float(t_two_sided(r * np.sqrt((len(yr) - 2) / (1 - r * r)), len(yr) - 2))
+        assert got[p].slope == pytest.approx(round(slope, 3), abs=1.1e-3)
+        assert got[p].r2 == pytest.approx(round(r * r, 3), abs=1.1e-3)
+        assert got[p].p_value == pytest.approx(round(pval, 4), abs=1.1e-4)
+        assert got[p].direction == ("baisse" if slope < 0 else "hausse")
+        first = v[0]
+        assert got[p].pct_per_year == pytest.approx(round(100 * slope / first, 2) if first > 0 else 0.0, abs=0.011)
