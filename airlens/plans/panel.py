@@ -20,7 +20,7 @@ from airlens.operators.clean import clip_with_profile, filter_valid_readings, la
 from airlens.operators.quantiles import grouped_stats
 from airlens.sources.archive import DEFAULT_MONTHS, DEFAULT_YEARS, first_files, read_reading_archive
 from airlens.sources.sinks import publish, write_table
-from airlens.sources.stages import table_home
+from airlens.sources.stages import broadcast_if_small, table_home
 from airlens.sources.tables import (COUNTRIES, POLLUTANTS, READINGS, STATIONS, fresh_dir, load, path_exists,
                                     table_path)
 
@@ -45,12 +45,22 @@ def station_countries(listings: DataFrame) -> DataFrame:
     )
 
 
-def tag_valid_readings(readings: DataFrame, listings: DataFrame) -> DataFrame:
+# Station tables up to this many rows are broadcast to the readings (a counted bound).
+BROADCAST_STATIONS = 5_000_000
+
+
+def station_side(listings: DataFrame) -> DataFrame:
+    """The station → country table, broadcast when its counted size allows, else joined by shuffle."""
+    return broadcast_if_small(station_countries(listings), BROADCAST_STATIONS)
+
+
+def tag_valid_readings(readings: DataFrame, listings: DataFrame, stations: DataFrame | None = None) -> DataFrame:
     """Plausible readings of the six pollutants with their station's country."""
     r = filter_valid_readings(
         readings.select("location_id", "year", "month", "parameter", "value", "unit")
     )
-    return r.join(station_countries(listings), r.location_id == F.col("station_id")).select(
+    stations = stations if stations is not None else station_side(listings)
+    return r.join(stations, r.location_id == F.col("station_id")).select(
         "location_id", "country_code", "year", "month", "parameter", "value", "unit"
     )
 

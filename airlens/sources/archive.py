@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airlens.sources.stages import broadcast_if_small
+
 DEFAULT_MONTHS = (1, 4, 7, 10)
+# Chosen-file tables up to this many rows are broadcast to the archive rows (a counted bound).
+CHOSEN_FILES_BROADCAST = 5_000_000
 DEFAULT_YEARS = tuple(range(2018, 2024))
 
 
@@ -29,4 +33,4 @@ def first_files(df: DataFrame, files_per_month: int = 5) -> DataFrame:
     files = df.select(*keys, "file_key").distinct()
     w = Window.partitionBy(*keys).orderBy("file_key")
     chosen = files.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= files_per_month).drop("_r")
-    return df.join(chosen, keys + ["file_key"], "left_semi")
+    return df.join(broadcast_if_small(chosen, CHOSEN_FILES_BROADCAST), keys + ["file_key"], "left_semi")

@@ -16,6 +16,7 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airlens.sources.tables import table_path
 
@@ -93,3 +94,10 @@ def table_home(spark: SparkSession, name: str, root: str, tables: Sequence[str])
     if base is None:
         return None
     return f"{base}/airlens-tables/{name}-{fingerprint(spark, root, tables, name)}"
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """df marked for broadcast when, materialised and counted, it has at most max_rows rows; else as it is,
+    left to a shuffle join (with adaptive skew handling) on the other side's keys."""
+    small = materialize(df)
+    return F.broadcast(small) if small.count() <= max_rows else small

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.functions.columns import round_half_away
-from airlens.plans.panel import MONTHLY_STATION_STATS_SQL, tag_valid_readings
+from airlens.plans.panel import MONTHLY_STATION_STATS_SQL, station_side, tag_valid_readings
 from airlens.sources.tables import POLLUTANTS, READINGS, STATIONS, fresh_dir, load, path_exists, table_path
 from airlens.sources.sinks import write_table
 from airlens.sources.stages import table_home
@@ -53,13 +53,14 @@ def histogram_stats(h: DataFrame, pollutants: DataFrame) -> DataFrame:
 def run_reading_stream(spark: SparkSession, root: str, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
     """Stream readings from `source` into versioned histograms under `work`; return the final statistics."""
     listings = load(spark, root, STATIONS)
+    stations = station_side(listings)
     schema = load(spark, root, READINGS).schema
     state_root = f"{work}/state"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id in versions.committed(spark, state_root):
             return
-        h = histogram(tag_valid_readings(batch, listings))
+        h = histogram(tag_valid_readings(batch, listings, stations))
         prev = versions.latest(spark, state_root, before=batch_id)
         versions.commit(h if prev is None else merge_histograms(prev, h), state_root, batch_id)
 
