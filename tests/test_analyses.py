@@ -244,3 +244,57 @@ def test_global_trend_matches_numpy(spark):
         assert got[p].direction == ("baisse" if slope < 0 else "hausse")
         first = v[0]
         assert got[p].pct_per_year == pytest.approx(round(100 * slope / first, 2) if first > 0 else 0.0, abs=0.011)
+
+
+def _chi2_numpy(table):
+    from airlens.functions.distributions import chi2_upper
+
+    obs = np.asarray(table, float)
+    exp = obs.sum(1)[:, None] * obs.sum(0)[None, :] / obs.sum()
+    dof = (obs.shape[0] - 1) * (obs.shape[1] - 1)
+    diff = np.abs(obs - exp)
+    if dof == 1:
+        diff = diff - np.minimum(0.5, diff)
+    chi2 = float((diff ** 2 / exp).sum())
+    k = min(obs.shape)
+    v = float(np.sqrt(chi2 / (obs.sum() * (k - 1)))) if k > 1 else 0.0
+    p = 1.0 if dof == 0 else float(chi2_upper(chi2, float(dof)))
+    return chi2, dof, p, v
+
+
+def test_independence_battery_matches_numpy(spark):
+    from airlens.plans import correlations, profiles, trends
+
+    con = duck(data_root(ROOT))
+    region = ("(SELECT c.code_iso2 AS country_code, g.name AS rname FROM countries c "
+              "JOIN geo_regions g ON g.region_code = c.region_code)")
+    panel_sql = correlations.ANNUAL_COUNTRY_STATS_SQL
+    sets = {
+        "level": f"""WITH panel AS ({panel_sql})
+            SELECT coalesce(r.rname, 'Autre') AS region,
+                   CASE WHEN p.average <= 0 THEN NULL WHEN p.average <= 10 THEN 'Faible (<10)'
+                        WHEN p.average <= 25 THEN 'Modere (10-25)' WHEN p.average <= 50 THEN 'Eleve (25-50)'
+                        ELSE 'Tres eleve (>50)' END AS label
+            FROM panel p LEFT JOIN {region} r USING (country_code) WHERE p.parameter = 'pm25' AND p.year = 2023""",
+        "exceeds_limit": f"""WITH panel AS ({panel_sql})
+            SELECT coalesce(r.rname, 'Autre') AS region,
+                   CASE WHEN p.average > (SELECT annual_limit FROM pollutants WHERE code = 'pm25') THEN 'Oui'
+                        ELSE 'Non' END AS label
+            FROM panel p LEFT JOIN {region} r USING (country_code) WHERE p.parameter = 'pm25' AND p.year = 2023""",
+        "trend_class": f"SELECT region, class AS label FROM ({trends.CLASSIFY_TREND_SQL})",
+        "change_class": f"SELECT region, class AS label FROM ({trends.PERIOD_CHANGE_SQL})",
+        "dominant": f"""SELECT coalesce(r.rname, 'Autre') AS region, d.dominant AS label
+            FROM ({profiles.DOMINANT_VARIABLE_SQL}) d LEFT JOIN {region} r USING (country_code)""",
+    }
+    got = {r.test: r for r in correlations.independence_battery(spark, data_root(ROOT)).collect()}
+    for test, sql in sets.items():
+        rows = [r for r in con.execute(sql).fetchall() if r[0] != "Autre" and r[1] is not None]
+        regions = sorted({r[0] for r in rows})
+        classes = sorted({r[1] for r in rows})
+        table = [[sum(1 for r in rows if r[0] == g and r[1] == c) for c in classes] for g in regions]
+        runs = len(rows) > 10 and (test in ("level", "exceeds_limit") or (len(regions) >= 2 and len(classes) >= 2))
+        assert (test in got) == runs
+        if runs:
+            chi2, dof, p, v = _chi2_numpy(table)
+            assert got[test].chi2 == pytest.approx(chi2, abs=1e-9) and got[test].dof == dof
+            assert got[test].p_value == pytest.approx(p, abs=1e-9) and got[test].cramers_v == pytest.approx(v)
