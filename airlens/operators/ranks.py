@@ -35,8 +35,7 @@ def global_positions(df: DataFrame, order: Sequence[str], name: str = "pos") ->
     A range-partitioned sort spreads the rows over many tasks; each partition numbers
     its own rows, and the offsets of the partitions (one count per partition, a small
     table) are added.  The sorted rows are materialised first, so the counts and the
-    numbering see the same partitions.  Without a checkpoint folder a single ordered
-    window is used instead.
+    numbering see the same partitions.
     """
     from airlens.sources.stages import materialize
 
@@ -44,8 +43,6 @@ def global_positions(df: DataFrame, order: Sequence[str], name: str = "pos") ->
     sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
         "_pid", F.spark_partition_id())
     sorted_rows = materialize(sorted_rows)
-    if not sorted_rows.sparkSession.sparkContext.getCheckpointDir():
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
     counts = sorted_rows.groupBy("_pid").agg(F.count("*").alias("_c"))
     offsets = counts.select("_pid", (F.sum("_c").over(Window.orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1))).alias("_off"))

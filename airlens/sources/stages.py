@@ -6,8 +6,7 @@ fingerprints the input files it was built from (their paths, sizes and
 modification times), the job's name and the library's source.  Later queries
 read the written table instead of rebuilding it, which also cuts their lineage,
 so a lost executor recomputes from the table rather than from the raw readings.
-Changed inputs give a new fingerprint and so a new table.  Without a checkpoint
-folder nothing is written and jobs stay lazy.
+Changed inputs give a new fingerprint and so a new table.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.sources.tables import table_path
+from airlens.sources.tables import table_path, work_dir
 
 _CODE_HASH: list[str] = []
 
@@ -36,9 +35,8 @@ def code_version() -> str:
     return _CODE_HASH[0]
 
 
-def _checkpoint_dir(spark: SparkSession) -> str | None:
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return path.rstrip("/") if path else None
+def _checkpoint_dir(spark: SparkSession) -> str:
+    return work_dir(spark)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -65,34 +63,26 @@ def fingerprint(spark: SparkSession, root: str, tables: Sequence[str], extra: st
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise df in the cluster's checkpoint folder (taken from spark.checkpoint.dir when the context
-    has none yet), cutting its lineage.  Iterative jobs need it, so a missing folder is an error."""
+    """Materialise df in the work folder's checkpoint area, cutting its lineage (the context's checkpoint
+    folder is set from the work folder only when the session has none)."""
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        path = _checkpoint_dir(df.sparkSession)
-        if path is None:
-            raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs checkpoint there")
-        sc.setCheckpointDir(path)
+        sc.setCheckpointDir(f"{_checkpoint_dir(df.sparkSession)}/checkpoints")
     return df.checkpoint(eager=True)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """A small intermediate that several steps read: checkpointed when a checkpoint folder is known,
-    so it is computed once; otherwise left lazy."""
-    if df.sparkSession.sparkContext.getCheckpointDir() is None and _checkpoint_dir(df.sparkSession) is None:
-        return df
+    """A small intermediate that several steps read, computed once and read back from its checkpoint."""
     return checkpoint(df)
 
 
 def table_home(spark: SparkSession, name: str, root: str, tables: Sequence[str]) -> str | None:
-    """The default folder where job `name` writes its tables for these inputs, or None without a work folder.
+    """The default folder where job `name` writes its tables for these inputs.
 
     The path depends on the job, the inputs' fingerprint and the library's source, so a
     rerun over the same inputs finds (and replaces or resumes) the same tables.
     """
     base = _checkpoint_dir(spark)
-    if base is None:
-        return None
     return f"{base}/airlens-tables/{name}-{fingerprint(spark, root, tables, name)}"
 
 

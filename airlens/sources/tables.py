@@ -30,14 +30,13 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    Stage tables and lineage cuts go there so that they survive the loss of an
-    executor.  A session without the setting is a configuration error.
+    Job tables and lineage cuts go there so that they survive the loss of an
+    executor.  A session that names none uses a folder in its SQL warehouse,
+    which a cluster also keeps on shared storage.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; airlens writes its stage tables there")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/airlens-work"
     return path.rstrip("/")
 
 
