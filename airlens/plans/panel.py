@@ -102,6 +102,47 @@ def annual_country_stats(spark: SparkSession, root: str, output: str | None = No
     return publish(build, output, table_home(spark, "annual_country_stats", root, PANEL_INPUTS))
 
 
+STATION_KEYS = ["year", "location_id", "parameter"]
+
+
+def station_annual_stats(spark: SparkSession, root: str, clip_k: float = 3.0) -> DataFrame:
+    """Per station, year and pollutant: statistics of the readings after a 3-sigma clip within the station.
+
+    The station-grain variant of the panel: each station is clipped on its own values
+    instead of being pooled with its country's other stations.
+    """
+    valid = valid_readings(spark, root)
+    kept, widest = clip_with_profile(valid.select(*STATION_KEYS, "value"), STATION_KEYS, "value", clip_k)
+    stats = _rounded_stats(grouped_stats(kept, STATION_KEYS, "value", distinct_bound=widest))
+    countries = valid.select("location_id", "country_code").distinct()
+    return stats.join(countries, "location_id").select(
+        F.col("year").cast("int").alias("year"), "location_id", "country_code", "parameter", "average", "median",
+        "min", "max", "std", "measurement_count")
+
+
+def clipping_impact(spark: SparkSession, root: str, clip_k: float = 3.0) -> DataFrame:
+    """Per country, year and pollutant: readings dropped by the plausibility filter and by the clip."""
+    readings = load(spark, root, READINGS).select("location_id", "year", "parameter", "value")
+    wanted = readings.withColumn("parameter", F.lower("parameter")).where(
+        F.col("parameter").isin(list(POLLUTANT_CODES)))
+    tagged = wanted.join(station_side(load(spark, root, STATIONS)), F.col("location_id") == F.col("station_id"))
+    plausible = is_number("value") & F.col("value").between(0, 5000)
+    counts = tagged.groupBy("year", "country_code", "parameter").agg(
+        F.count("*").alias("n_raw"), F.count_if(~F.coalesce(plausible, F.lit(False))).alias("n_implausible"))
+    kept = annual_kept_counts(tagged.where(plausible), clip_k)
+    j = counts.join(kept, PANEL_KEYS, "left").withColumn("n_kept", F.coalesce("n_kept", F.lit(0)))
+    valid = F.col("n_raw") - F.col("n_implausible")
+    return j.select(
+        F.col("year").cast("int").alias("year"), "country_code", "parameter", "n_raw", "n_implausible",
+        (valid - F.col("n_kept")).alias("n_clipped"), F.col("n_kept").cast("long").alias("n_kept"),
+        F.when(valid > 0, 100 * (valid - F.col("n_kept")) / valid).alias("pct_clipped"))
+
+
+def annual_kept_counts(valid: DataFrame, clip_k: float) -> DataFrame:
+    kept, _ = clip_with_profile(valid.select(*PANEL_KEYS, "value"), PANEL_KEYS, "value", clip_k)
+    return kept.groupBy(*PANEL_KEYS).agg(F.count("*").alias("n_kept"))
+
+
 def read_panel(spark: SparkSession, root: str, panel_path: str | None = None) -> DataFrame:
     """The panel from a written table when given, else root's panel table (built once, then reused)."""
     if panel_path:
@@ -331,6 +372,38 @@ UNION ALL
 SELECT * FROM snap WHERE (SELECT count(*) FROM p) < 20
 """
 
+STATION_ANNUAL_STATS_SQL = f"""
+WITH v AS ({VALID_READINGS_SQL}),
+g AS (SELECT year, location_id, parameter, avg(value) AS m, stddev_pop(value) AS s
+      FROM v GROUP BY year, location_id, parameter),
+k AS (SELECT v.* FROM v JOIN g USING (year, location_id, parameter) WHERE g.s = 0 OR abs(v.value - g.m) <= 3 * g.s)
+SELECT year, location_id, any_value(country_code) AS country_code, parameter,
+       round(avg(value), 2) AS average, round(median(value), 2) AS median, round(min(value), 2) AS min,
+       round(max(value), 2) AS max, round(stddev_pop(value), 2) AS std, count(*) AS measurement_count
+FROM k GROUP BY year, location_id, parameter
+"""
+
+CLIPPING_IMPACT_SQL = f"""
+WITH w AS (SELECT r.year, s.country_code, lower(r.parameter) AS parameter, r.value
+           FROM air_readings r JOIN ({STATION_COUNTRY_SQL}) s ON r.location_id = s.station_id
+           WHERE lower(r.parameter) IN ('pm25', 'pm10', 'no2', 'o3', 'so2', 'co')),
+c AS (SELECT year, country_code, parameter, count(*) AS n_raw,
+             count(*) FILTER (WHERE NOT coalesce(value IS NOT NULL AND NOT isnan(value)
+                                                 AND value BETWEEN 0 AND 5000, false)) AS n_implausible
+      FROM w GROUP BY year, country_code, parameter),
+v AS (SELECT * FROM w WHERE value IS NOT NULL AND NOT isnan(value) AND value BETWEEN 0 AND 5000),
+g AS (SELECT year, country_code, parameter, avg(value) AS m, stddev_pop(value) AS s
+      FROM v GROUP BY year, country_code, parameter),
+k AS (SELECT v.year, v.country_code, v.parameter, count(*) AS n_kept FROM v JOIN g USING (year, country_code, parameter)
+      WHERE g.s = 0 OR abs(v.value - g.m) <= 3 * g.s GROUP BY v.year, v.country_code, v.parameter)
+SELECT c.year, c.country_code, c.parameter, c.n_raw, c.n_implausible,
+       c.n_raw - c.n_implausible - coalesce(k.n_kept, 0) AS n_clipped, coalesce(k.n_kept, 0) AS n_kept,
+       CASE WHEN c.n_raw - c.n_implausible > 0
+            THEN 100.0 * (c.n_raw - c.n_implausible - coalesce(k.n_kept, 0)) / (c.n_raw - c.n_implausible) END
+         AS pct_clipped
+FROM c LEFT JOIN k USING (year, country_code, parameter)
+"""
+
 MONTHLY_STATION_STATS_SQL = f"""
 WITH v AS ({VALID_READINGS_SQL}),
 s AS (SELECT location_id, parameter, year, month, count(*) AS n_readings, round(avg(value), 2) AS mean,
@@ -352,3 +425,4 @@ TOP_STATIONS_PER_COUNTRY_SQL = decimal_rounding_sql(TOP_STATIONS_PER_COUNTRY_SQL
 READING_ARCHIVE_SAMPLE_SQL = decimal_rounding_sql(READING_ARCHIVE_SAMPLE_SQL)
 LATEST_SNAPSHOT_STATS_SQL = decimal_rounding_sql(LATEST_SNAPSHOT_STATS_SQL)
 MONTHLY_STATION_STATS_SQL = decimal_rounding_sql(MONTHLY_STATION_STATS_SQL)
+STATION_ANNUAL_STATS_SQL = decimal_rounding_sql(STATION_ANNUAL_STATS_SQL)
