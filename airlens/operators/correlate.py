@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions.columns import safe_corr
 
-from airlens.functions.distributions import chi2_test_p, normal_cdf, normal_quantile, r_test_p
+from airlens.functions.tails import chi2_upper, normal_cdf, normal_quantile, r_test_p
 from airlens.operators.ranks import rank_table
 from airlens.sources.stages import materialize
 
@@ -112,7 +112,7 @@ def chi_square_tests(counts: DataFrame, by: Sequence[str], row: str, col: str, n
     g = cells.groupBy(*by, "_total", "_nrows", "_ncols").agg(F.sum("_term").alias("chi2"))
     k = F.least("_nrows", "_ncols")
     dof = ((F.col("_nrows") - 1) * (F.col("_ncols") - 1)).cast("int")
-    p = F.when(dof == 0, F.lit(1.0)).otherwise(chi2_test_p(F.col("chi2"), dof))
+    p = F.when(dof == 0, F.lit(1.0)).otherwise(chi2_upper(F.col("chi2"), dof))
     return g.select(*by, "chi2", dof.alias("dof"), p.alias("p_value"), F.col("_total").cast("long").alias("n"),
                     F.when(k > 1, F.sqrt(F.col("chi2") / (F.col("_total") * (k - 1)))).otherwise(0.0)
                     .alias("cramers_v"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlens.functions.columns import POLLUTION_COLUMNS, safe_corr
-from airlens.functions.distributions import normal_quantile
+from airlens.functions.tails import normal_quantile
 from airlens.operators.correlate import (chi_square_tests, crosstab, map_values, named_values, pairs, pearson_by,
                                          shapiro_wilk, spearman_by, stars, strength, with_p_value)
 from airlens.operators.ranks import global_positions

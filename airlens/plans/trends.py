@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlens.functions.columns import decimal_rounding_sql, round_half_away, safe_corr
-from airlens.functions.distributions import r_test_p
+from airlens.functions.tails import r_test_p
 from airlens.operators.ranks import average_rank
 from airlens.plans.panel import ANNUAL_COUNTRY_STATS_SQL, read_panel
 from airlens.plans.profiles import entity_values

@@ -1,9 +1,9 @@
-"""Tail probabilities and normal quantiles as Arrow-batched pandas UDFs.
+"""Independent NumPy evaluations of the tail probabilities, used to check the column expressions.
 
-These run on aggregated rows only (one row per tested pair or group), never on
-raw readings.  SciPy is not assumed: the regularised incomplete beta and gamma
-functions are evaluated with the classic continued-fraction and series forms
-(Numerical Recipes ch. 6), vectorised with NumPy.
+The regularised incomplete beta and gamma functions are evaluated with the classic
+continued-fraction and series forms (Numerical Recipes ch. 6), which hold for any
+degrees of freedom, and the normal quantile with Acklam's approximation and one
+Halley step on math.erfc.
 """
 
 from __future__ import annotations
@@ -11,11 +11,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
 
 _TINY = 1e-300
 _EPS = 1e-15
@@ -187,54 +182,3 @@ def norm_ppf(p) -> np.ndarray:
         u = e * math.sqrt(2 * math.pi) * np.exp(x[fin] ** 2 / 2)
         x[fin] = x[fin] - u / (1 + x[fin] * u / 2)
     return x
-
-
-@pandas_udf(DoubleType())
-def _t_two_sided_udf(t: pd.Series, dof: pd.Series) -> pd.Series:
-    return pd.Series(t_two_sided(t.to_numpy(dtype=float, na_value=np.nan),
-                                 dof.to_numpy(dtype=float, na_value=np.nan)))
-
-
-@pandas_udf(DoubleType())
-def _chi2_upper_udf(x: pd.Series, dof: pd.Series) -> pd.Series:
-    return pd.Series(chi2_upper(x.to_numpy(dtype=float, na_value=np.nan),
-                                dof.to_numpy(dtype=float, na_value=np.nan)))
-
-
-@pandas_udf(DoubleType())
-def _norm_ppf_udf(p: pd.Series) -> pd.Series:
-    return pd.Series(norm_ppf(p.to_numpy(dtype=float, na_value=np.nan)))
-
-
-@pandas_udf(DoubleType())
-def _norm_cdf_udf(z: pd.Series) -> pd.Series:
-    return pd.Series(norm_cdf(z.to_numpy(dtype=float, na_value=np.nan)))
-
-
-def _nan_to_null(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
-
-
-def t_test_p(t: Column, dof: Column) -> Column:
-    """Two-sided Student p-value of a t statistic; NULL where undefined."""
-    return _nan_to_null(_t_two_sided_udf(t.cast("double"), dof.cast("double")))
-
-
-def r_test_p(r: Column, n: Column) -> Column:
-    """Two-sided p-value of a correlation r over n pairs (t = r·√((n−2)/(1−r²))); 0 when |r| = 1."""
-    dof = (n - 2).cast("double")
-    t = r * F.sqrt(dof / (1 - r * r))
-    return F.when(r.isNull() | (n < 3), None).when(F.abs(r) >= 1, F.lit(0.0)).otherwise(t_test_p(t, dof))
-
-
-def chi2_test_p(x: Column, dof: Column) -> Column:
-    """Upper-tail chi-square p-value."""
-    return _nan_to_null(_chi2_upper_udf(x.cast("double"), dof.cast("double")))
-
-
-def normal_quantile(p: Column) -> Column:
-    return _norm_ppf_udf(p.cast("double"))
-
-
-def normal_cdf(z: Column) -> Column:
-    return _norm_cdf_udf(z.cast("double"))

@@ -203,7 +203,7 @@ def test_communities_raise_modularity_on_planted_groups(spark):
 
 
 def test_qq_points_match_numpy(spark, table_a):
-    from airlens.functions.distributions import norm_ppf
+    from numeric_tails import norm_ppf
     from airlens.plans import correlations
 
     x = np.sort(_column(table_a, "pollution_pm25"))
@@ -222,7 +222,7 @@ def test_qq_points_match_numpy(spark, table_a):
 
 
 def test_global_trend_matches_numpy(spark):
-    from airlens.functions.distributions import t_two_sided
+    from numeric_tails import t_two_sided
     from airlens.plans import trends
 
     con = duck(data_root(ROOT))
@@ -247,7 +247,7 @@ def test_global_trend_matches_numpy(spark):
 
 
 def _chi2_numpy(table):
-    from airlens.functions.distributions import chi2_upper
+    from numeric_tails import chi2_upper
 
     obs = np.asarray(table, float)
     exp = obs.sum(1)[:, None] * obs.sum(0)[None, :] / obs.sum()

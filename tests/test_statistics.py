@@ -5,7 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from airlens.functions import distributions as dist
+from pyspark.sql import functions as F
+
+import numeric_tails as dist
 from airlens.operators import design
 from airlens.operators.correlate import chi_square_tests, pearson_by, shapiro_wilk, spearman_by, with_p_value
 from airlens.operators.quantiles import grouped_stats
@@ -156,3 +158,26 @@ def test_global_positions_number_rows_in_order(spark):
     got = {r.k: r.pos for r in global_positions(df, ["v", "k"], "pos").collect()}
     want = {k: i + 1 for i, (k, _) in enumerate(sorted(rows, key=lambda t: (t[1], t[0])))}
     assert got == want
+
+
+def test_column_tails_match_reference_functions(spark):
+    from airlens.functions import tails
+
+    ts = [0.0, 0.3, 1.0, 2.0, 2.7, 5.0, 12.0, 40.0]
+    dofs = [1, 2, 3, 4, 5, 8, 11, 25, 60, 301, 1000]
+    rows = [(t, d) for t in ts for d in dofs]
+    df = spark.createDataFrame(rows, "t double, d long")
+    got = df.select("t", "d", tails.t_two_sided(F.col("t"), F.col("d")).alias("p")).collect()
+    for r in got:
+        assert r.p == pytest.approx(float(dist.t_two_sided(r.t, float(r.d))), abs=1e-12)
+    xs = [0.0, 0.1, 1.0, 3.841458820694124, 7.5, 20.0, 55.0, 200.0]
+    cdf = spark.createDataFrame([(x, k) for x in xs for k in range(1, 31)], "x double, k long")
+    for r in cdf.select("x", "k", tails.chi2_upper(F.col("x"), F.col("k")).alias("q")).collect():
+        assert r.q == pytest.approx(float(dist.chi2_upper(r.x, float(r.k))), abs=1e-12)
+    zs = spark.createDataFrame([(z,) for z in (-9.0, -5.5, -2.0, -0.4, 0.0, 0.7, 1.96, 3.3, 6.5)], "z double")
+    for r in zs.select("z", tails.normal_cdf(F.col("z")).alias("c")).collect():
+        assert r.c == pytest.approx(float(dist.norm_cdf(r.z)), abs=1e-14)
+    ps = [1e-12, 1e-6, 0.001, 0.0242, 0.1, 0.5, 0.77, 0.98, 0.999999]
+    qs = spark.createDataFrame([(p,) for p in ps], "p double")
+    for r in qs.select("p", tails.normal_quantile(F.col("p")).alias("x")).collect():
+        assert r.x == pytest.approx(float(dist.norm_ppf(r.p)), abs=1e-9)
