@@ -120,6 +120,17 @@ def station_annual_stats(spark: SparkSession, root: str, clip_k: float = 3.0) ->
         "min", "max", "std", "measurement_count")
 
 
+def country_mean_of_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, year and pollutant: the unweighted mean of its stations' clipped annual averages.
+
+    Every station counts once, however many readings it has, unlike the pooled panel.
+    """
+    st = station_annual_stats(spark, root)
+    return st.groupBy("year", "country_code", "parameter").agg(
+        F.avg("average").alias("mean_of_stations"), F.count("*").alias("n_stations"),
+        F.sum("measurement_count").alias("measurement_count"))
+
+
 def clipping_impact(spark: SparkSession, root: str, clip_k: float = 3.0) -> DataFrame:
     """Per country, year and pollutant: readings dropped by the plausibility filter and by the clip."""
     readings = load(spark, root, READINGS).select("location_id", "year", "parameter", "value")
@@ -383,6 +394,12 @@ SELECT year, location_id, any_value(country_code) AS country_code, parameter,
 FROM k GROUP BY year, location_id, parameter
 """
 
+COUNTRY_MEAN_OF_STATIONS_SQL = f"""
+SELECT year, country_code, parameter, avg(average) AS mean_of_stations, count(*) AS n_stations,
+       sum(measurement_count) AS measurement_count
+FROM ({STATION_ANNUAL_STATS_SQL}) GROUP BY year, country_code, parameter
+"""
+
 CLIPPING_IMPACT_SQL = f"""
 WITH w AS (SELECT r.year, s.country_code, lower(r.parameter) AS parameter, r.value
            FROM air_readings r JOIN ({STATION_COUNTRY_SQL}) s ON r.location_id = s.station_id
@@ -426,3 +443,4 @@ READING_ARCHIVE_SAMPLE_SQL = decimal_rounding_sql(READING_ARCHIVE_SAMPLE_SQL)
 LATEST_SNAPSHOT_STATS_SQL = decimal_rounding_sql(LATEST_SNAPSHOT_STATS_SQL)
 MONTHLY_STATION_STATS_SQL = decimal_rounding_sql(MONTHLY_STATION_STATS_SQL)
 STATION_ANNUAL_STATS_SQL = decimal_rounding_sql(STATION_ANNUAL_STATS_SQL)
+COUNTRY_MEAN_OF_STATIONS_SQL = decimal_rounding_sql(COUNTRY_MEAN_OF_STATIONS_SQL)
