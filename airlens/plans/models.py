@@ -300,7 +300,7 @@ def fit_gbt(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, root: str, max_folds: int = 5) -> DataFrame:
-    """Leaderboard of the six models by hold-out test R², with the linear models' cross-validated R²."""
+    """Leaderboard of the six models by hold-out test R², with their contiguous-fold cross-validated R²."""
     inp = model_input(spark, root)
     out_schema = "model string, r2_test double, rmse_test double, mae_test double, cv_r2 double, rank int"
     if inp.n < 15:
@@ -315,10 +315,17 @@ def compare_models(spark: SparkSession, root: str, max_folds: int = 5) -> DataFr
             GROUP, F.lit(kind).alias("model"), "y", F.col("prediction").alias("pred")))
     hold = scores(pred, [GROUP, "model"]).select("model", F.col("r2").alias("r2_test"),
                                                  F.col("rmse").alias("rmse_test"), F.col("mae").alias("mae_test"))
-    # Cross-validation refits only the linear models: each tree model would need one MLlib fit per fold.
     coefs, z = linear_fits(inp, split_folds(inp, folds), LINEAR_MODELS)
-    cv = scores(predictions(spark, coefs, z, inp).where(F.col("role") == "test"), [GROUP, "model"]).groupBy(
-        "model").agg(F.avg("r2").alias("cv_r2"))
+    cv_pred = predictions(spark, coefs, z, inp).where(F.col("role") == "test").select(GROUP, "model", "y", "pred")
+    # Tree models are refitted per fold by MLlib, on the same contiguous folds and preparation.
+    cv_vec = vectors(z, inp)
+    for kind in ("tree", "forest", "gbt"):
+        for g in range(folds):
+            part = cv_vec.where(F.col(GROUP) == g)
+            m = tree_learner(kind).fit(part.where(F.col("role") == "train"))
+            cv_pred = cv_pred.unionByName(m.transform(part.where(F.col("role") == "test")).select(
+                GROUP, F.lit(kind).alias("model"), "y", F.col("prediction").alias("pred")))
+    cv = scores(cv_pred, [GROUP, "model"]).groupBy("model").agg(F.avg("r2").alias("cv_r2"))
     w = Window.orderBy(F.desc_nulls_last("r2_test"), "model")
     return hold.join(cv, "model", "left").withColumn("rank", F.row_number().over(w).cast("int"))
 
