@@ -123,7 +123,9 @@ def keep_good(docs: DataFrame, policy: str = "v1", id_col: str = "doc_id", text_
     """
     whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     judged = ledger(whole.select("row", F.col(f"row.`{text_col}`").alias("text")), "row", "text")
-    return judged.where(passes(policy)).select("row.*")
+    # The row number keeps the optimizer from moving the filter below the measurements, where it would repeat them all.
+    numbered = judged.withColumn("number", F.monotonically_increasing_id())
+    return numbered.where(passes(policy) & (F.col("number") >= 0)).select("row.*")
 
 
 def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
