@@ -32,8 +32,9 @@ SHINGLE = 5
 RUN = 4
 LOWEST = 64
 SMALL = 60
-WORDS = 16  # 64-bit words of a bitmap
+WORDS = 8  # 64-bit words of a bitmap
 SEEN = 1_000_000
+ORDERS = tuple(k * 0x0F1E2D3C4B5A6978 % (1 << 63) for k in range(8))
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -154,8 +155,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first = rows.where("n > 0").groupBy("leaf").agg(F.min("id").alias("id"))
 
     entries = rows.where("roots IS NOT NULL").select(F.explode("roots").alias("root"), "leaf")
-    shared = settle(entries.groupBy("root").agg(F.min("leaf").alias("a"), F.max("leaf").alias("last")).where("a < last").drop("last"))
-    met = settle(entries.join(shared, "root"))
+    # The leaf that the others of a root are compared with is its first one in one of several orders, so that members of
+    # a large group meet several others and nearly all of them find a link.
+    order = F.get(F.array(*[F.lit(x) for x in ORDERS]), F.pmod("root", F.lit(len(ORDERS))).cast("int"))
+    turned = F.col("leaf").bitwiseXOR(order)
+    shared = entries.groupBy("root").agg(F.min(turned).alias("low"), F.max(turned).alias("high")).where("low < high")
+    met = settle(entries.join(settle(shared.select("root", F.col("low").bitwiseXOR(order).alias("a"))), "root"))
 
     # Every leaf that is a node of its own: its OR and AND are its bitmap.
     words = [F.get("bits", F.lit(k)) for k in range(WORDS)]
@@ -174,21 +179,34 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = settle(_compared(stars, _with_texts(stars, texts, first)))
     found = components(links).withColumnRenamed("node", "leaf")
 
-    # Roots under which unlinked nodes remain; all others are done.
-    placed = met.select("root", "leaf").join(found, "leaf", "left").withColumn("node", F.coalesce("component", "leaf")).drop("component")
-    open_ = placed.groupBy("root").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("root")
-    placed = settle(placed.join(settle(open_), "root"))
-    nodes = placed.join(leaves, "leaf").groupBy("root", "node").agg(
-        F.min("least").alias("least"), F.max("most").alias("most"),
-        *[F.expr(f"bit_or(or{k})").alias(f"or{k}") for k in range(WORDS)], *[F.expr(f"bit_and(and{k})").alias(f"and{k}") for k in range(WORDS)],
-    )
-    nodes = settle(nodes)
-    a, b = nodes.alias("a"), nodes.alias("b")
-    near = a.join(b, (F.col("a.root") == F.col("b.root")) & (F.col("a.node") < F.col("b.node")) & _may_link())
-    near = settle(near.select("a.root", F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b")))
-    opened = near.join(placed.select("root", F.col("node").alias("node_a"), F.col("leaf").alias("a")), ["root", "node_a"])
-    opened = opened.join(placed.select("root", F.col("node").alias("node_b"), F.col("leaf").alias("b")), ["root", "node_b"])
-    rest = possible(opened.select("a", "b").distinct().join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti").join(stars, ["a", "b"], "left_anti"))
+    def unlinked(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """root, node and leaf where several nodes meet, and the pairs of nodes there that may still be linked."""
+        placed = met.select("root", "leaf").join(found, "leaf", "left").withColumn("node", F.coalesce("component", "leaf")).drop("component")
+        several = placed.groupBy("root").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("root")
+        placed = settle(placed.join(several, "root"))
+        nodes = placed.join(leaves, "leaf").groupBy("root", "node").agg(
+            F.min("least").alias("least"), F.max("most").alias("most"),
+            *[F.expr(f"bit_or(or{k})").alias(f"or{k}") for k in range(WORDS)], *[F.expr(f"bit_and(and{k})").alias(f"and{k}") for k in range(WORDS)],
+        )
+        nodes = settle(nodes)
+        a, b = nodes.alias("a"), nodes.alias("b")
+        near = a.join(b, (F.col("a.root") == F.col("b.root")) & (F.col("a.node") < F.col("b.node")) & _may_link())
+        return placed, settle(near.select(F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b")).distinct())
+
+    def untested(pairs: DataFrame, tested: DataFrame) -> DataFrame:
+        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        return ordered.join(tested, ["a", "b"], "left_anti")
+
+    placed, near = unlinked(found)
+    members = settle(placed.select("node", "leaf").distinct().join(leaves, "leaf"))
+    sizes = members.groupBy("node").agg(F.count("*").alias("size"))
+    near = near.join(sizes.select(F.col("node").alias("node_a"), F.col("size").alias("size_a")), "node_a")
+    near = near.join(sizes.select(F.col("node").alias("node_b"), F.col("size").alias("size_b")), "node_b")
+    swap = F.col("size_a") > F.col("size_b")  # the smaller node is opened first
+    near = near.select(F.when(swap, F.col("node_b")).otherwise(F.col("node_a")).alias("node_a"), F.when(swap, F.col("node_a")).otherwise(F.col("node_b")).alias("node_b"))
+    one = near.join(members.withColumnRenamed("node", "node_a"), "node_a").alias("a")
+    both = one.join(members.alias("b"), (F.col("a.node_b") == F.col("b.node")) & _may_link()).select(F.col("a.leaf").alias("a"), F.col("b.leaf").alias("b"))
+    rest = settle(untested(both, stars))
     more = _compared(rest, _with_texts(rest, texts, first))
     found = components(links.union(more)).withColumnRenamed("node", "leaf")
 
