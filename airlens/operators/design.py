@@ -114,8 +114,10 @@ def lasso_solve(xtx: np.ndarray, xty: np.ndarray, n_rows: int, alpha: float, tol
             new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / g[j, j]
             biggest = max(biggest, abs(new - w[j]))
             w[j] = new
-        if biggest < tol:
-            break
+        if biggest < tol * max(1.0, float(np.abs(w).max(initial=0.0))):
+            return w
+    if p:
+        raise ArithmeticError(f"the lasso did not settle within {max_iter} rounds")
     return w
 
 

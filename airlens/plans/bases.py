@@ -65,9 +65,11 @@ def common_base(spark: SparkSession, root: str, period: str = "latest", output:
         rollup = dims.city_country_rollup(spark, root)
         if not path:
             return build_common_base(panel, rollup, period)
-        written = {p: write_table(build_common_base(panel, rollup, p), f"{path}/common_base_{p}")
-                   for p in ("latest", "all")}
-        return written[period]
+        # The requested base marks the job as done, so it is written last.
+        other = "all" if period == "latest" else "latest"
+        if output or not path_exists(spark, f"{path}/common_base_{other}"):
+            write_table(build_common_base(panel, rollup, other), f"{path}/common_base_{other}")
+        return write_table(build_common_base(panel, rollup, period), f"{path}/common_base_{period}")
 
     return publish(build, output, table_home(spark, "common_base", root, A_INPUTS[:4]), f"common_base_{period}")
 

@@ -159,14 +159,14 @@ def fit_ols(spark: SparkSession, root: str, min_n: int = 10) -> DataFrame:
     return _coef_table(spark, model_input(spark, root), "ols", min_n, ranked=True)
 
 
-def fit_ridge(spark: SparkSession, root: str, min_n: int = 10) -> DataFrame:
+def fit_ridge(spark: SparkSession, root: str) -> DataFrame:
     """Ridge regression of PM2.5 on standardised indicators with penalty 1."""
-    return _coef_table(spark, model_input(spark, root), "ridge", min_n, ranked=False)
+    return _coef_table(spark, model_input(spark, root), "ridge", 1, ranked=False)
 
 
-def fit_lasso(spark: SparkSession, root: str, min_n: int = 10) -> DataFrame:
+def fit_lasso(spark: SparkSession, root: str) -> DataFrame:
     """Lasso regression of PM2.5 on standardised indicators with penalty 0.1 (coordinate descent)."""
-    return _coef_table(spark, model_input(spark, root), "lasso", min_n, ranked=False)
+    return _coef_table(spark, model_input(spark, root), "lasso", 1, ranked=False)
 
 
 # --- evaluation --------------------------------------------------------------------------------------------------
@@ -331,9 +331,9 @@ def compare_models(spark: SparkSession, root: str, max_folds: int = 5) -> DataFr
 
 
 def permutation_importance(spark: SparkSession, root: str, repeats: int = 10) -> DataFrame:
-    """Mean fall in training R² of the least-squares fit when one feature's values are shuffled."""
+    """Mean fall in R² of the least-squares fit over all rows when one feature's values are shuffled."""
     inp = model_input(spark, root)
-    split = split_holdout(inp)
+    split = split_all(inp)
     coefs, z = linear_fits(inp, split, ("ols",))
     ws, b0 = coefs[(0, "ols")]
     w = spark.createDataFrame(list(ws.items()), "variable string, w double")

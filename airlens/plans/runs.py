@@ -8,6 +8,7 @@ the others still run.  The stage report is written beside the tables.
 
 from __future__ import annotations
 
+import logging
 import traceback
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -20,6 +21,7 @@ from airlens.sources.sinks import export_records_json, write_table
 from airlens.sources.stages import table_home
 from airlens.sources.tables import fresh_dir, path_exists
 
+LOGGER = logging.getLogger(__name__)
 REPORT_SCHEMA = "stage string, position int, rows bigint, status string"
 STUDY_INPUTS = ("air_readings", "station_listings", "countries", "geo_regions", "pollutants", "city_records",
                 "indicator_values", "indicator_catalog")
@@ -44,7 +46,7 @@ def run_stages(spark: SparkSession, root: str, stages: Sequence[Stage], output:
         rows = None
         if any(status.get(d) == "failed" for d in st.needs):
             status[st.name] = "failed"
-        elif path_exists(spark, path):
+        elif path_exists(spark, path) and (not st.json or path_exists(spark, f"{path}_json")):
             status[st.name] = "skipped"
             rows = spark.read.parquet(path).count()
         else:
@@ -56,8 +58,7 @@ def run_stages(spark: SparkSession, root: str, stages: Sequence[Stage], output:
                 status[st.name] = "ok"
             except Exception:  # a failed stage is reported, and the run goes on
                 status[st.name] = "failed"
-                if log:
-                    log(f"stage {st.name} failed:\n{traceback.format_exc()}")
+                (log or LOGGER.error)(f"stage {st.name} failed:\n{traceback.format_exc()}")
         report.append((st.name, pos, rows, status[st.name]))
     result = spark.createDataFrame(report, REPORT_SCHEMA)
     result.write.mode("overwrite").parquet(f"{output}/stage_report")

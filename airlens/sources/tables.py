@@ -23,8 +23,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed table.  Unreadable files are skipped, as the extraction requires."""
-    return spark.read.option("ignoreCorruptFiles", "true").parquet(table_path(root, name))
+    """Read one landed table.  A file that cannot be read is an error, so no rows go missing unseen."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def work_dir(spark: SparkSession) -> str:
