@@ -14,7 +14,7 @@ import base64
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -41,14 +41,19 @@ class PrefixEncoder:
         self.tokens = {i: token for token, i in ranks.items()}
         self.sizes = {i: len(token) for token, i in ranks.items()}
         self.longest = max(map(len, ranks))
-        self.endings = ahocorasick.Automaton()
-        for token, i in ranks.items():
-            self.endings.add_word(token.decode("latin-1"), i)
-        self.endings.make_automaton()
         self.split = regex.compile(SPLIT)
         self._apart: dict[tuple[int, int], bool] = {}
         self._pieces: dict[str, bytes] = {}  # ids as 32-bit numbers, ready to be joined
 
+    @cached_property
+    def endings(self) -> ahocorasick.Automaton:
+        """Finds all tokens that end at each byte; built when first needed, since decoding does without."""
+        found = ahocorasick.Automaton()
+        for token, i in self.ranks.items():
+            found.add_word(token.decode("latin-1"), i)
+        found.make_automaton()
+        return found
+
     @lru_cache(maxsize=None)
     def _edges(self, token: int) -> tuple[list[tuple[bytes, float]], list[tuple[bytes, float]]] | None:
         """What stands at the token's first and at its last byte while BPE builds it: parts, each with the rank of
