@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Tables of the study, each stored as <root>/<name>.parquet.
 READINGS = "air_readings"
 STATIONS = "station_listings"
+STATION_SITES = "station_sites"
 CITIES = "city_records"
 COUNTRIES = "countries"
 REGIONS = "geo_regions"
@@ -59,7 +60,7 @@ def local_path(path: str) -> str:
 
 
 __all__ = [
-    "READINGS", "STATIONS", "CITIES", "COUNTRIES", "REGIONS", "POLLUTANTS",
+    "READINGS", "STATIONS", "STATION_SITES", "CITIES", "COUNTRIES", "REGIONS", "POLLUTANTS",
     "INDICATOR_CATALOG", "INDICATOR_VALUES", "INDICATOR_REVISIONS",
     "table_path", "load", "work_dir", "fresh_dir", "path_exists", "local_path",
 ]
