@@ -39,9 +39,9 @@ def indicator_target(spark: SparkSession, root: str) -> DataFrame:
 
 
 def eligible_revisions(revisions: DataFrame, countries: DataFrame) -> DataFrame:
-    """Revisions of known countries (code trimmed and upper-cased) in the accepted years, repeats once."""
+    """Revisions of known countries (code trimmed and upper-cased) in the accepted years; repeats do not matter to pick_revision."""
     iso3 = countries.select(F.col("code_iso3").alias("economy"))
-    r = revisions.dropDuplicates(["revision_id"]).withColumn("economy", F.upper(F.trim("economy")))
+    r = revisions.withColumn("economy", F.upper(F.trim("economy")))
     return r.join(iso3, "economy", "left_semi").where(F.col("year").between(*REVISION_YEARS))
 
 

@@ -1,7 +1,7 @@
 """Readings read as a stream and kept as station-month value histograms.
 
 The state is one row per (station, pollutant, folder year and month, value)
-with a count, merged batch by batch with a grouped sum, so a late row counts in
+with a count.  Each batch adds its own counts, which reading sums up, so a late row counts in
 the folder it arrived under whenever it comes and a repeated row counts every
 time.  Exact statistics, the median included (a frequency-weighted
 percentile), are computed from the histogram, which holds distinct values only.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions.columns import round_half_away
 from airlens.plans.panel import MONTHLY_STATION_STATS_SQL, station_side, tag_valid_readings
-from airlens.sources.tables import POLLUTANTS, READINGS, STATIONS, fresh_dir, load, path_exists, table_path
+from airlens.sources.tables import POLLUTANTS, READINGS, STATIONS, load, path_exists, table_path
 from airlens.sources.sinks import write_table
 from airlens.sources.stages import table_home
 from airlens.streaming import versions
@@ -26,8 +26,8 @@ def histogram(valid: DataFrame) -> DataFrame:
     return valid.groupBy(*KEYS, "value").agg(F.count("*").alias("k"))
 
 
-def merge_histograms(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b).groupBy(*KEYS, "value").agg(F.sum("k").alias("k"))
+def merge_histograms(h: DataFrame) -> DataFrame:
+    return h.groupBy(*KEYS, "value").agg(F.sum("k").alias("k"))
 
 
 def histogram_stats(h: DataFrame, pollutants: DataFrame) -> DataFrame:
@@ -51,7 +51,9 @@ def histogram_stats(h: DataFrame, pollutants: DataFrame) -> DataFrame:
 
 
 def run_reading_stream(spark: SparkSession, root: str, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream readings from `source` into versioned histograms under `work`; return the final statistics."""
+    """Stream readings from `source` into histograms under `work`, one per batch; return the statistics of all.
+
+    A later call with the same folder reads the files that came since."""
     listings = load(spark, root, STATIONS)
     stations = station_side(listings)
     schema = load(spark, root, READINGS).schema
@@ -61,27 +63,28 @@ def run_reading_stream(spark: SparkSession, root: str, source: str, work: str, f
         if batch_id in versions.committed(spark, state_root):
             return
         h = histogram(tag_valid_readings(batch, listings, stations))
-        prev = versions.latest(spark, state_root, before=batch_id)
-        versions.commit(h if prev is None else merge_histograms(prev, h), state_root, batch_id)
+        versions.commit(h, state_root, batch_id, merge_histograms)
 
     query = (versions.file_stream(spark, source, schema, files_per_batch).writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     done = versions.committed(spark, state_root)
-    final = versions.latest(spark, state_root)
+    final = versions.changes(spark, state_root)
     if final is None:
-        final = spark.createDataFrame([], "location_id bigint, parameter string, year int, month int, value double, "
-                                          "k bigint")
+        final = histogram(tag_valid_readings(spark.createDataFrame([], schema), listings, stations))
     # The table is written once per state version, so a rerun reads it instead of replacing files in use.
     table = f"{work}/station_month_stats/batch={done[-1] if done else -1:012d}"
     if path_exists(spark, table):
         return spark.read.parquet(table)
-    return write_table(histogram_stats(final, load(spark, root, POLLUTANTS)), table)
+    return write_table(histogram_stats(merge_histograms(final), load(spark, root, POLLUTANTS)), table)
 
 
 def reading_stream_monthly_stats(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Readings arriving as a stream, kept as station-month statistics equal to the batch result."""
-    work = work or table_home(spark, "reading_stream_monthly_stats", root, (READINGS, STATIONS, POLLUTANTS)) or fresh_dir(spark, "reading-stream")
+    """Readings arriving as a stream, kept as station-month statistics equal to the batch result.
+
+    The default work folder stays the same when readings arrive, so that only new files are read.
+    """
+    work = work or table_home(spark, "reading_stream_monthly_stats", root, (STATIONS, POLLUTANTS))
     return run_reading_stream(spark, root, table_path(root, READINGS), work)
 
 

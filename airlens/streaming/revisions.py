@@ -1,47 +1,28 @@
 """Indicator revisions read as a stream and upserted into the indicator table batch by batch.
 
-Each key keeps the revision with the latest (published_at, revision_id) it has
-seen; that rule is associative and commutative, so any batching and any arrival
-order give the same final table as the batch upsert.  The state carries the
-winning revision's order columns; values never revised keep NULL there and
-lose to any revision.
+Each batch keeps, per key, its revision with the latest (published_at,
+revision_id).  That rule is associative and commutative, so any batching and any
+arrival order give the same table as the batch upsert once the batches' winners
+are upserted together.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airlens.plans.store import (INDICATOR_REVISION_UPSERT_SQL, KEY, STORE_COLUMNS, eligible_revisions,
-                                  indicator_target, pick_revision)
-from airlens.sources.tables import COUNTRIES, INDICATOR_REVISIONS, INDICATOR_VALUES, fresh_dir, load, table_path
+                                  indicator_target, pick_revision, upsert)
+from airlens.sources.tables import COUNTRIES, INDICATOR_REVISIONS, load, table_path
 from airlens.sources.stages import table_home
 from airlens.streaming import versions
 
 
-def _merge(state: DataFrame, winners: DataFrame) -> DataFrame:
-    s = state.alias("s")
-    u = winners.alias("u")
-    j = s.join(u, KEY, "full_outer")
-    newer = F.col("u.revision_id").isNotNull() & (
-        F.col("s._rev").isNull() | (F.struct("u.published_at", "u.revision_id") > F.col("s._rev")))
-    return j.select(
-        *KEY, F.col("s.indicator_name").alias("indicator_name"),
-        F.when(newer, F.col("u.value")).otherwise(F.col("s.value")).alias("value"),
-        F.when(newer, F.col("u.is_estimate")).otherwise(F.col("s.is_estimate")).alias("is_estimate"),
-        F.when(newer, F.col("u.published_at")).otherwise(F.col("s.updated_at")).alias("updated_at"),
-        F.when(newer, F.struct(F.col("u.published_at").alias("published_at"),
-                               F.col("u.revision_id").alias("revision_id"))).otherwise(F.col("s._rev")).alias("_rev"))
-
-
-def initial_state(spark: SparkSession, root: str) -> DataFrame:
-    return indicator_target(spark, root).withColumn(
-        "_rev", F.lit(None).cast("struct<published_at:timestamp,revision_id:bigint>"))
-
-
 def run_revision_stream(spark: SparkSession, root: str, source: str, work: str,
                         files_per_batch: int = 1) -> DataFrame:
-    """Stream revisions from `source` (Parquet files) into versioned state under `work`; return the final table."""
+    """Stream revisions from `source` (Parquet files) into winners per batch under `work`; return the indicator table.
+
+    A later call with the same folder reads the files that came since.
+    """
     countries = load(spark, root, COUNTRIES)
     schema = load(spark, root, INDICATOR_REVISIONS).schema
     state_root = f"{work}/state"
@@ -49,22 +30,21 @@ def run_revision_stream(spark: SparkSession, root: str, source: str, work: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id in versions.committed(spark, state_root):
             return
-        prev = versions.latest(spark, state_root, before=batch_id)
-        state = prev if prev is not None else initial_state(spark, root)
-        winners = pick_revision(eligible_revisions(batch, countries), latest=True)
-        versions.commit(_merge(state, winners), state_root, batch_id)
+        versions.commit(pick_revision(eligible_revisions(batch, countries)), state_root, batch_id, pick_revision)
 
     query = (versions.file_stream(spark, source, schema, files_per_batch).writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    final = versions.latest(spark, state_root)
-    state = final if final is not None else initial_state(spark, root)
-    return state.select(*STORE_COLUMNS)
+    winners, target = versions.changes(spark, state_root), indicator_target(spark, root)
+    return (upsert(target, pick_revision(winners)) if winners is not None else target).select(*STORE_COLUMNS)
 
 
 def indicator_revision_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Streaming upsert of indicator revisions; after the whole stream it equals the batch upsert."""
-    work = work or table_home(spark, "indicator_revision_stream", root, (INDICATOR_VALUES, INDICATOR_REVISIONS, COUNTRIES)) or fresh_dir(spark, "indicator-revision-stream")
+    """Streaming upsert of indicator revisions; after the whole stream it equals the batch upsert.
+
+    The default work folder stays the same when revisions arrive, so that only new files are read.
+    """
+    work = work or table_home(spark, "indicator_revision_stream", root, (COUNTRIES,))
     return run_revision_stream(spark, root, table_path(root, INDICATOR_REVISIONS), work)
 
 

@@ -10,6 +10,7 @@ from airlens.plans import panel, store
 from airlens.plans.runs import Stage, run_stages
 from airlens.sources.sinks import export_records_json, read_table_csv, write_table_csv
 from airlens.sources.tables import INDICATOR_REVISIONS, READINGS, load
+from airlens.streaming import versions
 from airlens.streaming.readings import run_reading_stream
 from airlens.streaming.revisions import run_revision_stream
 from conftest import data_root
@@ -56,6 +57,20 @@ def test_reading_stream_equals_batch_statistics(spark, scratch_dir):
     _same(run_reading_stream(spark, root, source, work, files_per_batch=1), streamed)
 
 
+def test_a_new_file_is_read_alone(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(versions, "MERGE_EVERY", 2)
+    root, source, work = data_root("sf0.001"), os.path.join(scratch_dir, "revisions"), os.path.join(scratch_dir, "work")
+    revs = load(spark, root, INDICATOR_REVISIONS)
+    _split_into_files(revs.where("revision_id % 4 > 0"), source, 3)
+    run_revision_stream(spark, root, source, work)
+    before = versions.committed(spark, f"{work}/state")
+    revs.where("revision_id % 4 = 0").coalesce(1).write.mode("append").parquet(source)
+    _same(run_revision_stream(spark, root, source, work), store.indicator_revision_upsert(spark, root))
+    after = versions.committed(spark, f"{work}/state")
+    assert len(after) == len(before) + 1
+    assert spark.read.parquet(versions.version_path(f"{work}/state", after[-1])).count() <= revs.where("revision_id % 4 = 0").count()
+
+
 def test_upsert_is_idempotent(spark):
     root = data_root("sf0.001")
     countries = load(spark, root, "countries")
