@@ -250,7 +250,7 @@ def tree_learner(kind: str):
 def _all_vectors(spark: SparkSession, root: str):
     inp = model_input(spark, root)
     z = prepared(inp, split_all(inp))
-    return inp, vectors(z, inp)
+    return inp, materialize(vectors(z, inp))
 
 
 def _importances(spark: SparkSession, names: list[str], model) -> DataFrame:
@@ -308,7 +308,7 @@ def compare_models(spark: SparkSession, root: str, max_folds: int = 5) -> DataFr
     folds = min(max_folds, inp.n - 1)
     coefs, z = linear_fits(inp, split_holdout(inp), LINEAR_MODELS)
     pred = predictions(spark, coefs, z, inp).where(F.col("role") == "test").select(GROUP, "model", "y", "pred")
-    vec = vectors(z, inp)
+    vec = materialize(vectors(z, inp))  # every tree model reads them many times
     for kind in ("tree", "forest", "gbt"):
         m = tree_learner(kind).fit(vec.where(F.col("role") == "train"))
         pred = pred.unionByName(m.transform(vec.where(F.col("role") == "test")).select(
@@ -318,7 +318,7 @@ def compare_models(spark: SparkSession, root: str, max_folds: int = 5) -> DataFr
     coefs, z = linear_fits(inp, split_folds(inp, folds), LINEAR_MODELS)
     cv_pred = predictions(spark, coefs, z, inp).where(F.col("role") == "test").select(GROUP, "model", "y", "pred")
     # Tree models are refitted per fold by MLlib, on the same contiguous folds and preparation.
-    cv_vec = vectors(z, inp)
+    cv_vec = materialize(vectors(z, inp))
     for kind in ("tree", "forest", "gbt"):
         for g in range(folds):
             part = cv_vec.where(F.col(GROUP) == g)
