@@ -33,10 +33,9 @@ def read_table_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("header", "true").option("nullValue", None).csv(path)
 
 
-def export_records_json(df: DataFrame, path: str, rename: dict[str, str] | None = None,
-                        false_when_null: tuple[str, ...] = (), zero_when_null: tuple[str, ...] = ()) -> None:
-    """Write result rows as JSON records: NaN becomes null, null fields are kept rather than dropped,
-    fields may be renamed, and listed flags (or numbers) that are null are written as false (or 0)."""
+def flat_records(df: DataFrame, rename: dict[str, str] | None = None,
+                 false_when_null: tuple[str, ...] = (), zero_when_null: tuple[str, ...] = ()) -> DataFrame:
+    """Result rows as JSON records have them: NaN becomes null, fields may be renamed, and listed flags (or numbers) that are null are written as false (or 0)."""
     from pyspark.sql import functions as F
 
     cols = []
@@ -49,7 +48,14 @@ def export_records_json(df: DataFrame, path: str, rename: dict[str, str] | None
         if name in zero_when_null:
             c = F.coalesce(c, F.lit(0))
         cols.append(c.alias((rename or {}).get(name, name)))
-    df.select(*cols).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return df.select(*cols)
+
+
+def export_records_json(df: DataFrame, path: str, rename: dict[str, str] | None = None,
+                        false_when_null: tuple[str, ...] = (), zero_when_null: tuple[str, ...] = ()) -> None:
+    """Write result rows as JSON records (see flat_records); null fields are kept rather than dropped."""
+    records = flat_records(df, rename, false_when_null, zero_when_null)
+    records.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
 def publish(build, output: str | None, home: str | None, last: str | None = None):

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
+import os
 import statistics
 
 from compare import diff_rows, duck
 
-from airlens.plans import studies
+from airlens.plans import exports, studies, trends
 from airlens.plans.panel import valid_readings
 
 
@@ -36,3 +38,15 @@ def test_the_nearest_city_may_lie_across_the_date_line_or_far_away(spark):
     cities = spark.createDataFrame(
         [(7, "FJ", -17.0, -179.9), (5, "FJ", -17.0, -179.9), (8, "FJ", -17.0, 178.0)], "city_id long, country_code string, city_lat double, city_lng double")
     assert {tuple(r) for r in studies.nearest_cities(stations, cities).collect()} == {(1, 5), (2, 8)}
+
+
+def test_records_keep_null_fields(spark, small_root, scratch_dir):
+    rows = exports.result_records_export(spark, small_root, scratch_dir).collect()
+    for name in ("correlations", "temporal_global", "covid_impact", "completude", "models", "loadings", "importances", "comparison"):
+        assert os.path.exists(f"{scratch_dir}/{name}/_SUCCESS")
+    trend = [json.loads(r.record) for r in rows if r.dataset == "temporal_global"]
+    assert trend and all(set(r) == set(trends.global_trend(spark, small_root).columns) for r in trend)
+    changes = {(r["country_code"], r["parameter"]): r for r in (json.loads(r.record) for r in rows if r.dataset == "covid_impact")}
+    assert changes
+    for r in changes.values():
+        assert math.isclose(r["variation_pct"], 100 * (r["val_2020"] / r["val_2019"] - 1), abs_tol=0.051)
