@@ -5,7 +5,7 @@ Only the number of pieces of each length matters for a packing, so the instance
 
 First comes the reduction of Martello and Toth: a set of pieces is fixed as a sequence when it dominates every other
 set that its first piece could be in, so some best packing contains it.  Best fit, longest pieces first, places the
-rest.  Pieces are then numbered within their length and look up their place in the plan.
+rest, all equal sequences in one step: the plan has a few patterns per length, however many pieces there are.  Pieces are then numbered within their length and look up their place in the plan.
 """
 
 from __future__ import annotations
@@ -156,18 +156,23 @@ def plan(lengths: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[
         n = counts.left[size]
         while n:
             at = bisect_left(free, size)
-            if at == len(free):
-                put((size,), 1)
-                n -= 1
-                continue
-            pieces, times = room[free[at]].pop()
-            if not room[free[at]]:
-                del free[at]
-            used = min(n, times)
-            if times > used:
-                put(pieces, times - used)
-            put((*pieces, size), used)
-            n -= used
+            if at < len(free):
+                pieces, times = room[free[at]].pop()
+                if not room[free[at]]:
+                    del free[at]
+            else:
+                pieces, times = (), n
+            # A sequence that got a piece is the fullest one with room, so it also gets the next ones of this length.
+            most = (capacity - sum(pieces)) // size
+            full = min(times, n // most)
+            rest = min(n - full * most, most) if times > full else 0
+            if full:
+                put((*pieces, *[size] * most), full)
+            if rest:
+                put((*pieces, *[size] * rest), 1)
+            if pieces and times > full + (rest > 0):
+                put(pieces, times - full - (rest > 0))
+            n -= full * most + rest
     return fixed + [x for sets in room.values() for x in sets]
 
 

@@ -79,6 +79,22 @@ def test_plan_places_every_piece_and_is_near_the_best(lengths):
         assert sum(n for _, n in sequences) <= best(items, ()) + 1
 
 
+def test_plan_stays_small_and_equals_best_fit_piece_by_piece():
+    draw = np.random.default_rng(3)
+    lengths = {int(size): int(draw.integers(1, 60)) for size in draw.choice(np.arange(20, 400), 150, replace=False)}
+    fills = []
+    for size in sorted(lengths, reverse=True):
+        for _ in range(lengths[size]):
+            at = max((k for k, fill in enumerate(fills) if fill + size <= 1000), key=fills.__getitem__, default=None)
+            if at is None:
+                fills.append(size)
+            else:
+                fills[at] += size
+    assert sorted(sum(pieces) for pieces, times in packing.plan(lengths, 1000) for _ in range(times)) == sorted(fills)
+    many = packing.plan({size: 100_003 * n for size, n in lengths.items()}, 1000)
+    assert len(many) < 4 * len(lengths)
+
+
 def test_shards_are_even_and_carry_the_mixture(spark, odd_docs):
     docs = spark.range(1000).selectExpr("id AS doc_id", "if(id % 4 = 0, NULL, if(id % 4 = 1, 'a', 'b')) AS source")
     rows = sharding.interleave(docs, 7, {"source_": F.col("source")}).toPandas()
