@@ -25,12 +25,15 @@ RULES = {
     "duplicate_lines": "100 * n_dup_lines > 30 * n_lines",
     "capitals": "2 * n_capitals > word_chars",
     "word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
+    "duplicate_text": "100 * n_dup_words > 30 * n_words",
 }
 
 # Policy version -> the rules that reject a document under it.
 POLICIES = {
     "base": ("few_words", "repeated_words"),
-    "v1": tuple(RULES),
+    "v1": ("few_words", "repeated_words", "symbols", "duplicate_lines", "capitals", "word_length"),
+    # Weighs repeated lines by their words: a short line that occurs twice is no fault of a short document.
+    "v2": ("few_words", "repeated_words", "symbols", "duplicate_text", "capitals", "word_length"),
 }
 
 
@@ -50,8 +53,8 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """Counts the rules need, one row per input row: id_col and the measurements.
 
     Words are runs without ASCII white space.  n_repeat_words counts the words inside 8-word windows that occur
-    twice or more in the text.  A null text counts as an empty one: all measurements are 0.  Other columns of
-    docs are not read, so their names cannot clash.
+    twice or more in the text, n_dup_words those in lines that occurred before.  A null text counts as an empty one:
+    all measurements are 0.  Other columns of docs are not read, so their names cannot clash.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     rows = rows.select("id", "text", F.filter(F.split("text", SPACE), lambda w: w != "").alias("words"))
@@ -61,6 +64,8 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         F.size("hashes") >= WINDOW,
         F.transform(F.sequence(F.lit(1), F.size("hashes") - (WINDOW - 1)), lambda i: F.xxhash64(F.slice("hashes", i, F.lit(WINDOW)))),
     )
+    once = F.array_distinct("lines")
+    words_once = F.size(F.filter(F.split(F.array_join(once, "\n"), SPACE), lambda w: w != ""))
     rows = rows.select(
         "id",
         F.size("words").cast("long").alias("n_words"),
@@ -68,7 +73,8 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.regexp_count("text", F.lit("[A-Z]")).cast("long").alias("n_capitals"),
         F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        (F.size("lines") - F.size(once)).cast("long").alias("n_dup_lines"),
+        F.when(F.size(once) < F.size("lines"), F.size("words") - words_once).otherwise(0).cast("long").alias("n_dup_words"),
         windows.alias("windows"),
     )
     # Windows are sorted, so equal ones are neighbours; texts without a repeat skip the sort.
@@ -79,7 +85,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     rows = rows.withColumn("starts", F.array_sort(F.transform(twice, lambda w: w.i))).drop("ordered")
     found = F.coalesce(_repeated_words("starts"), F.lit(0)).cast("long")
     return rows.select(
-        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines",
+        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_dup_words",
         found.alias("n_repeat_words"),
     )
 
@@ -116,7 +122,7 @@ def ablation(rows: DataFrame, policy: str) -> DataFrame:
     )
 
 
-def keep_good(docs: DataFrame, policy: str = "v1", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, policy: str = "v2", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that pass the policy, with all their columns and no shuffle.
 
     The whole row travels through the ledger as the identifier, so repeated ids and clashing names are harmless.
@@ -133,5 +139,5 @@ def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
     rows = ledger(corpus(spark, root))
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        (~passes("base")).alias("base_failed"), passes("v1").alias("kept"), "failed",
+        (~passes("base")).alias("base_failed"), passes("v2").alias("kept"), "failed",
     )

@@ -40,6 +40,14 @@ def test_good_documents_keep_all_columns_and_ablation_adds_up(odd_docs):
     assert quality_rules.ledger(odd_docs.limit(0)).count() == 0
 
 
+def test_a_short_line_twice_is_no_fault_but_repeated_text_is(spark):
+    prose = [" ".join(f"word{k}x{i}" for i in range(25)) for k in range(3)]
+    texts = ["\n".join(["A short line", prose[0], "A short line"]), "\n".join([*prose, "six words in a short line"] + ["six words in a short line"] * 7)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.n_dup_words for r in quality_rules.measure(docs).orderBy("doc_id").collect()] == [3, 42]
+    assert [r.doc_id for r in quality_rules.keep_good(docs).collect()] == [0]
+
+
 def test_links_equal_brute_force(spark, odd_docs):
     """Made-up texts at all distances around the threshold."""
     draw = random.Random(4)
