@@ -30,8 +30,8 @@ LOOK_ALIKES = {
 SEPARATORS = ".-_~'`*"
 EDGE = re.compile(r"^[^\w@$€]+|[^\w]+$")
 SPREAD = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
-ODD = re.compile(r"[^\W\d_].*[\d@$!|+€*._~'`-]|[\d@$!|+€*._~'`-].*[^\W\d_]|(.)\1\1")
-LONGEST = 40
+LETTER = re.compile(r"[^\W\d_]")
+SIGN = re.compile(r"[\d@$!|+€*._~'`-]|(.)\1\1")
 PREFIXES = (4, 5, 6, 7)
 LABELLED_ROWS = 40_000
 LEAST_TOXIC = 4
@@ -85,17 +85,26 @@ class Restorer:
 
     def restore(self, word: str) -> str:
         """The likeliest reading of a lower-case word."""
-        paths = {(0, 0): (0.0, "")}
+        # Paths share their beginnings as linked pairs, so the effort is linear in the length.
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         for options in self.lattice(word):
-            ahead: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in paths.items():
+            ahead: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (cost, path) in paths.items():
                 for char in options:
-                    c = ord(char) - 96 if "a" <= char <= "z" else 0
-                    state, new = ((b, c), (cost + self.cost[a][b][c], text + char)) if char else ((a, b), (cost, text))
-                    if state not in ahead or new < ahead[state]:
-                        ahead[state] = new
+                    if char:
+                        c = ord(char) - 96 if "a" <= char <= "z" else 0
+                        state, total, way = (b, c), cost + self.cost[a][b][c], (path, char)
+                    else:
+                        state, total, way = (a, b), cost, path
+                    if state not in ahead or total < ahead[state][0]:
+                        ahead[state] = total, way
             paths = ahead
-        return min((cost + self.cost[a][b][0], text) for (a, b), (cost, text) in paths.items())[1]
+        path = min(((cost + self.cost[a][b][0], path) for (a, b), (cost, path) in paths.items()), key=lambda x: x[0])[1]
+        found = []
+        while path:
+            path, char = path
+            found.append(char)
+        return "".join(reversed(found))
 
 
 @dataclass
@@ -108,13 +117,13 @@ class Words:
     def of(self, text: str) -> set[str]:
         lower = text.lower()
         found = set(lower.split())
-        for m in SPREAD.finditer(lower):
-            found.add("".join(m[0].split()))
+        found.update(m[0] for m in SPREAD.finditer(lower))
         return found
 
     def plain(self, word: str) -> str:
-        core = EDGE.sub("", word)
-        return self.restorer.restore(core) if len(core) <= LONGEST and ODD.search(core) else core
+        """A word as it was meant; a run of spread letters becomes one word."""
+        core = EDGE.sub("", "".join(word.split()))
+        return self.restorer.restore(core) if LETTER.search(core) and SIGN.search(core) else core
 
 
 def features(word: str) -> Iterable[str]:
