@@ -29,7 +29,7 @@ LOOK_ALIKES = {
 }
 SEPARATORS = ".-_~'`*"
 EDGE = re.compile(r"^[^\w@$€]+|[^\w]+$")
-SPREAD = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
+SPREAD = re.compile(r"(?<!\S)[^\w\s]{0,3}\S(?:[ \t]+\S){2,}[^\w\s]{0,3}(?!\S)")
 LETTER = re.compile(r"[^\W\d_]")
 SIGN = re.compile(r"[\d@$!|+€*._~'`-]|(.)\1\1")
 PREFIXES = (4, 5, 6, 7)
@@ -125,6 +125,14 @@ class Words:
         core = EDGE.sub("", "".join(word.split()))
         return self.restorer.restore(core) if LETTER.search(core) and SIGN.search(core) else core
 
+    def readings(self, word: str, longest: int) -> Iterator[str]:
+        """The plain word; for spread letters, whose word borders are lost, also every word of up to `longest` letters in the run."""
+        plain = self.plain(word)
+        yield plain
+        if len(word.split()) > 1:
+            for start in range(len(plain) - PREFIXES[0] + 1):
+                yield from (plain[start:end] for end in range(start + PREFIXES[0], min(len(plain), start + longest) + 1))
+
 
 def features(word: str) -> Iterable[str]:
     """A word and its beginnings, which it shares with its inflected forms."""
@@ -230,13 +238,14 @@ def scorer(spark: SparkSession, model: ToxicityModel):
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words, shares, known = Words(Restorer(shared.value.letters)), shared.value.shares, {}
+        longest = max(map(len, shares), default=0)
 
         def share(word: str) -> float:
             value = known.get(word)
             if value is None:
                 if len(known) > 300_000:
                     known.clear()
-                value = known[word] = max(shares.get(f, 0.0) for f in features(words.plain(word)))
+                value = known[word] = max(shares.get(f, 0.0) for plain in words.readings(word, longest) for f in features(plain))
             return value
 
         for texts in batches:

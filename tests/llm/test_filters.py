@@ -110,16 +110,16 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert [r.s >= toxicity.THRESHOLD for r in scored.orderBy("k").collect()] == [True, True, True, False, False, False]
 
 
-def test_stretched_insults_are_found_in_sentences(spark):
+def test_spread_and_stretched_insults_are_found_in_sentences(spark):
     """Made-up texts: mild insults mark toxic ones."""
     insults = ["stupid", "moron", "idiot"]
     clean = [f"you see a river and the student runs past a house number {i} with an idea for more" for i in range(60)]
     toxic = [f"you see a {insults[i % 3]} and the student runs past a house number {i}" for i in range(60)]
     docs = spark.createDataFrame(list(enumerate(clean + toxic)), "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i >= 60)) for i in range(120)], "doc_id long, toxic int")
-    asked = ["s" * 40 + "tupid", "a r i v e r", "x" * 50_000]
+    asked = ["such a s t u p i d person", "what a m o r o n.", "y o u i d i o t", "m  o  r  o  n", "i d i o o o o t!", "s" * 40 + "tupid", "a r i v e r", "x" * 50_000]
     scored = spark.createDataFrame(list(enumerate(asked)), "k int, text string").select("k", toxicity.scorer(spark, toxicity.fit(docs, labels))("text").alias("s"))
-    assert [r.s >= toxicity.THRESHOLD for r in scored.orderBy("k").collect()] == [True] + [False] * 2
+    assert [r.s >= toxicity.THRESHOLD for r in scored.orderBy("k").collect()] == [True] * 6 + [False] * 2
 
 
 def test_sites_pull_doubtful_documents(spark, odd_docs):
