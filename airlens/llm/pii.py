@@ -14,18 +14,33 @@ from pyspark.sql import functions as F
 
 from airlens.llm.tables import corpus
 
+TITLES = (
+    r"(?i:Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Herr|Herrn|Frau|Monsieur|Madame|Mademoiselle|Mme|Mlle|Señora?|Señorita|Sra?|Srta|Dra|Profa)"
+    r"|Sir|Don|Doña|M(?=\.)|Me(?=\.)|г-н|г-жа"
+)
+LOCAL_PHONE = r"\(?\d{3}\)?[^\w\n]{1,6}\d{3}[^\w\n]{1,6}\d{4}(?!\d)"
+GAP = r"[^\w\n]{0,5}"
+
 # What is replaced, by type; all values start where no word character stands before.  Cheap conditions come first,
 # since most places of a text start none.  A title before a name and the ending of a mail domain stay as they are.
 PATTERNS = {
     "email": r"[\w.%+-]++@[\w-]++(?:\.[\w-]++)*?(?=\.[A-Za-z]{2,}(?![\w-]))",
     "ip": r"(?<!\.)(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?:\.(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)){3}(?!\.?\d)",
-    "phone": r"\(?\d{3}\)?[^\w\n]{1,6}\d{3}[^\w\n]{1,6}\d{4}(?!\d)",
+    "phone": (
+        # After a plus sign, with a leading 0, or nine digits in groups.  Dates with a leading 0 are none.
+        rf"{LOCAL_PHONE}|(?<=\+)(?!1[^\w\n]{{1,6}}{LOCAL_PHONE})\d(?:[ ./()-]{{0,3}}\d){{7,14}}(?!\d)"
+        r"|(?<!\d[.,])\(?0(?!\d?[./-]\d{1,2}[./-]\d{4}(?!\d))\d(?:[ ./()-]{0,2}\d){7,10}(?!\d)"
+        r"|[679]\d\d(?:(?: \d{3}){2}|(?: \d\d){3})(?! ?\d)"
+    ),
     "card": r"\d(?:[ -]?\d){12,18}(?!\w)",
     "secret": (
         r"(?=[A-Za-z+/_-]*\d)[\w+/-]{8}(?<=(?i:password|passwd|secret|token|api.?key)[^\w\n]{0,5}[=:][^\w\n]{0,5}.{8})[\w+/-]*+"
+        # Without a digit, only what is clearly assigned: a password, or another secret that is no call or field of a program.
+        rf"|(?<=[=:]{GAP})(?<=(?i:password|passwd|pwd|passwort|kennwort|contraseña|mot de passe){GAP}[=:]{GAP})[\w+/-]{{4,}}+"
+        rf"|(?<=={GAP})(?<=(?i:secret|token|api.?key){GAP}={GAP})[\w+/-]{{8,}}+(?!\.\w|[(\[])"
         r"|A[KS]IA[A-Z0-9]{16}(?!\w)|(?=[A-Fa-f]*\d)(?=\d*[A-Fa-f])[0-9A-Fa-f]{32,}(?!\w)"
     ),
-    "name": r"(?=\p{Lu}\p{Ll})(?<=(?<!\w)(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora|г-н|г-жа)\.? )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "name": rf"(?=\p{{Lu}}\p{{Ll}})(?<=(?<![\p{{L}}\d])(?:{TITLES})\.? )(?!(?:{TITLES})\b)\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ANY = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})"
 
@@ -79,7 +94,7 @@ def kind(value: Column) -> Column:
     """The type of a detected value, from its own form."""
     return (
         F.when(value.contains("@"), "email").when(value.rlike(r"^\d+(\.\d+){3}$"), "ip").when(value.rlike(r"^\d(?:[ -]?\d){12,18}$"), "card")
-        .when(value.rlike(r"^\(?\d{3}\)?[^\w]+\d{3}[^\w]+\d{4}$"), "phone").when(value.rlike(r"^\p{Lu}\p{Ll}+( \p{Lu}\p{Ll}+)?$"), "name").otherwise("secret")
+        .when(value.rlike(r"^[^\p{L}]+$"), "phone").when(value.rlike(r"^\p{Lu}\p{Ll}+( \p{Lu}\p{Ll}+)?$"), "name").otherwise("secret")
     )
 
 

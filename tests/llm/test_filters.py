@@ -98,6 +98,19 @@ def test_surrogates_keep_format_and_identity(odd_docs, spark):
     assert pii.pseudonymize(odd_docs, "k").columns == odd_docs.columns
 
 
+def test_private_values_of_all_languages_are_found(spark):
+    """Made-up names, numbers and passwords."""
+    found = {
+        "06 12 34 56 78": "appelez le {} demain", "49 170 1234567": "Tel. +{}.", "34 612 345 678": "llame al +{}", "0170/1234567": "mobil {}",
+        "612 345 678": "móvil {}", "(377) 555-7713": "call +1 {} now", "Weber": "Herr Dr. {} kam", "Petit": "chez Mme {}.", "Ruiz": "la Sra. {} dijo",
+        "Dupont": "M. {} est là", "sunflower": "password={}", "Sonnenblume": "Passwort: {}", "abcdefghijkl": "token = '{}'",
+    }
+    rows = [(value, text.format(value)) for value, text in found.items()]
+    rows += [(None, text) for text in ("on 01.02.2023 12 people", "token = tokenizer.next()", "the secret: nobody knows", "3.0123456789", "in 1999 2000 2001")]
+    docs = spark.createDataFrame(rows, "value string, text string")
+    assert [r.v for r in docs.select(pii.values_in(docs.text).alias("v")).collect()] == [[value] if value else [] for value, _ in rows]
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     """Made-up insults: 'blorgon' marks toxic texts."""
     clean = [f"you see the river runs past house number {i} and by the garden" for i in range(60)]
