@@ -2,8 +2,8 @@
 
 Every detected value gets a surrogate of the same type and format: digits stay digits, letters keep their script,
 case and vowel pattern, addresses stay addresses.  The surrogate comes from a keyed cipher over the value's own
-alphabets, character by character and in both directions.  Such a cipher is one-to-one, so within the whole corpus
-equal values share a surrogate and different ones never do, without a shared table of names met so far.  `collisions`
+alphabets, character by character and in both directions.  Such a cipher is one-to-one and maps no value to itself,
+so within the whole corpus equal values share a surrogate and different ones never do, without a shared table of names met so far.  `collisions`
 verifies that on a corpus.
 """
 
@@ -48,46 +48,80 @@ ANY = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})"
 ALPHABETS = {
     "secret": ("0123456789", "abcdef", "ABCDEF", "ghijklmnopqrstuvwxyz", "GHIJKLMNOPQRSTUVWXYZ"),
     "name": (
-        "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóú", "äöü",
+        "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúàèùâêîôûëï", "äöü", "ñç",
         "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
     ),
     "other": ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ"),
 }
 
 
-def _shifted(char: Column, by: Column, alphabets: tuple[str, ...]) -> Column:
-    """char moved along its alphabet by a pseudo-random number of places."""
+def _shifted(char: Column, by: Column, alphabets: tuple[str, ...], sign: int) -> Column:
+    """char moved along its alphabet by a pseudo-random number of places, backwards if sign is -1."""
     out = None
     for letters in alphabets:
         at = F.instr(F.lit(letters), char)
-        new = F.substr(F.lit(letters), F.pmod(at - 1 + F.pmod(by, F.lit(len(letters))), F.lit(len(letters))).cast("int") + 1, F.lit(1))
+        new = F.substr(F.lit(letters), F.pmod(at - 1 + sign * F.pmod(by, F.lit(len(letters))), F.lit(len(letters))).cast("int") + 1, F.lit(1))
         out = F.when(at > 0, new) if out is None else out.when(at > 0, new)
     return out.otherwise(char)
 
 
-def _ciphered(value: Column, key: str, alphabets: tuple[str, ...]) -> Column:
-    """One pass over the characters; each moves by a hash of the key and of all characters before it."""
-    return F.aggregate(
-        F.sequence(F.lit(1), F.char_length(value)), F.lit(""),
-        lambda out, i: F.concat(out, _shifted(F.substr(value, i, F.lit(1)), F.xxhash64(F.lit(key), i, F.substr(value, F.lit(1), i - 1)), alphabets)),
-    )
+def _ciphered(value: Column, key: str, alphabets: tuple[str, ...], sign: int = 1) -> Column:
+    """One pass over the characters; each moves by a hash of the key and of all plain characters before it.
+
+    With sign -1 it undoes such a pass.
+    """
+
+    def step(out: Column, i: Column) -> Column:
+        before = F.substr(value, F.lit(1), i - 1) if sign > 0 else out
+        return F.concat(out, _shifted(F.substr(value, i, F.lit(1)), F.xxhash64(F.lit(key), i, before), alphabets, sign))
+
+    return F.aggregate(F.sequence(F.lit(1), F.char_length(value)), F.lit(""), step)
+
+
+def _in_turn(value: Column, *steps) -> Column:
+    """The steps applied one after the other, each result computed once."""
+    out = F.array(value)
+    for step in steps:
+        out = F.transform(out, step)
+    return F.get(out, F.lit(0))
 
 
 def _both_ways(value: Column, key: str, alphabets: tuple[str, ...]) -> Column:
-    """A pass from the left and one from the right, so that every character depends on all others."""
-    once = F.array(F.reverse(_ciphered(value, f"{key}>", alphabets)))
-    return F.get(F.transform(once, lambda v: F.reverse(_ciphered(v, f"{key}<", alphabets))), F.lit(0))
+    """Passes from the left and from the right, one place further in every alphabet, and the passes undone.
+
+    Every character depends on all others.  The step in the middle leaves no text as it is, so neither does the whole.
+    """
+    return _in_turn(
+        value,
+        lambda v: F.reverse(_ciphered(v, f"{key}>", alphabets)),
+        lambda v: _ciphered(v, f"{key}<", alphabets),
+        lambda v: F.translate(v, "".join(alphabets), "".join(a[1:] + a[0] for a in alphabets)),
+        lambda v: F.reverse(_ciphered(v, f"{key}<", alphabets, -1)),
+        lambda v: _ciphered(v, f"{key}>", alphabets, -1),
+    )
 
 
 def _other_address(value: Column, key: str) -> Column:
     """The same for the four numbers of an IP address, each from 0 to 255."""
 
     def moved(numbers: Column, side: str) -> Column:
-        return F.transform(numbers, lambda n, i: F.pmod(n + F.xxhash64(F.lit(key + side), i, F.slice(numbers, F.lit(1), i)), F.lit(256)))
+        return F.transform(numbers, lambda n, i: F.pmod(n + F.pmod(F.xxhash64(F.lit(key + side), i, F.slice(numbers, F.lit(1), i)), F.lit(256)), F.lit(256)))
 
-    parts = F.array(F.split(value, r"\.").cast("array<bigint>"))
-    once = F.transform(parts, lambda p: F.reverse(moved(p, ">")))
-    return F.array_join(F.get(F.transform(once, lambda p: F.reverse(moved(p, "<"))), F.lit(0)).cast("array<string>"), ".")
+    def moved_back(numbers: Column, side: str) -> Column:
+        def step(out: Column, n: Column) -> Column:
+            return F.concat(out, F.array(F.pmod(n - F.pmod(F.xxhash64(F.lit(key + side), F.size(out), out), F.lit(256)), F.lit(256))))
+
+        return F.aggregate(numbers, F.array().cast("array<bigint>"), step)
+
+    numbers = _in_turn(
+        F.split(value, r"\.").cast("array<bigint>"),
+        lambda p: F.reverse(moved(p, ">")),
+        lambda p: moved(p, "<"),
+        lambda p: F.transform(p, lambda n: F.pmod(n + 1, F.lit(256))),
+        lambda p: F.reverse(moved_back(p, "<")),
+        lambda p: moved_back(p, ">"),
+    )
+    return F.array_join(numbers.cast("array<string>"), ".")
 
 
 def kind(value: Column) -> Column:

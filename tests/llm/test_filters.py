@@ -10,6 +10,7 @@ from datetime import datetime
 import numpy as np
 
 from airlens.llm import near_vectors, pii, quality_rules, similar_texts, site_quality, toxicity, url_lists
+from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -98,6 +99,16 @@ def test_surrogates_keep_format_and_identity(odd_docs, spark):
     assert pii.pseudonymize(odd_docs, "k").columns == odd_docs.columns
 
 
+def test_no_short_value_stays_or_shares_its_surrogate(spark):
+    """All names of two letters, and made-up addresses."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [(f"Frau {a.upper()}{b}",) for a in letters for b in letters] + [(f"from 10.0.{i}.{j} on",) for i in range(9) for j in range(50)]
+    docs = spark.createDataFrame(texts, "text string")
+    assert docs.where("text NOT RLIKE 'Frau (Dr|Mr|Ms|Sr)'").where(F.size(pii.values_in(docs.text)) != 1).count() == 0
+    for key in ("surrogates", "k"):
+        assert pii.collisions(docs, key).count() == 0
+
+
 def test_private_values_of_all_languages_are_found(spark):
     """Made-up names, numbers and passwords."""
     found = {
