@@ -10,6 +10,11 @@ import os
 import duckdb
 
 
+def data_root(scale: str) -> str:
+    """The folder of one set of test tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck(root: str):
     """A DuckDB connection with every table of root registered as a view under its name."""
     con = duckdb.connect()

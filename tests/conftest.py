@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from compare import data_root
 from pyspark.sql import SparkSession
 
 _REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -9,10 +10,6 @@ _REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (_REPO, os.environ.get("PYTHONPATH")) if p)
 
 
-def data_root(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="airlens-test-")
@@ -47,7 +44,7 @@ def mid_root():
 
 @pytest.fixture(scope="session")
 def odd_root():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return data_root("odd")
 
 
 @pytest.fixture()

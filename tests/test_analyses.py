@@ -5,8 +5,7 @@ import pytest
 
 from airlens.functions.columns import POLLUTION_COLUMNS
 from airlens.plans import bases, components, models, similarity
-from compare import duck
-from conftest import data_root
+from compare import data_root, duck
 
 ROOT = "sf0.01"
 

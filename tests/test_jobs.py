@@ -4,6 +4,7 @@ import json
 import os
 
 import pytest
+from compare import data_root
 from pyspark.sql import functions as F
 
 from airlens.plans import panel, store
@@ -13,7 +14,6 @@ from airlens.sources.tables import INDICATOR_REVISIONS, READINGS, load
 from airlens.streaming import versions
 from airlens.streaming.readings import run_reading_stream
 from airlens.streaming.revisions import run_revision_stream
-from conftest import data_root
 
 
 def _same(a, b):

@@ -2,10 +2,10 @@
 not depend on the number of partitions."""
 
 import pytest
+from compare import data_root
 
 from airlens.plans import correlations, panel, trends
 from airlens.sources.tables import COUNTRIES, load
-from conftest import data_root
 
 
 def _plan(df) -> str:
