@@ -111,11 +111,11 @@ def station_annual_stats(spark: SparkSession, root: str, clip_k: float = 3.0) ->
     The station-grain variant of the panel: each station is clipped on its own values
     instead of being pooled with its country's other stations.
     """
-    valid = valid_readings(spark, root)
+    stations = station_side(load(spark, root, STATIONS))
+    valid = tag_valid_readings(load(spark, root, READINGS), load(spark, root, STATIONS), stations)
     kept, widest = clip_with_profile(valid.select(*STATION_KEYS, "value"), STATION_KEYS, "value", clip_k)
     stats = _rounded_stats(grouped_stats(kept, STATION_KEYS, "value", distinct_bound=widest))
-    countries = valid.select("location_id", "country_code").distinct()
-    return stats.join(countries, "location_id").select(
+    return stats.join(stations.withColumnRenamed("station_id", "location_id"), "location_id").select(
         F.col("year").cast("int").alias("year"), "location_id", "country_code", "parameter", "average", "median",
         "min", "max", "std", "measurement_count")
 

@@ -3,7 +3,7 @@
 A job that many queries read (the country panel, the wide tables) is written as
 Parquet under the folder named by ``spark.checkpoint.dir``, at a path that
 fingerprints the input files it was built from (their paths, sizes and
-modification times), the job's name and the library's source.  Later queries
+modification times), the job's name and its version.  Later queries
 read the written table instead of rebuilding it, which also cuts their lineage,
 so a lost executor recomputes from the table rather than from the raw readings.
 Changed inputs give a new fingerprint and so a new table.
@@ -19,22 +19,6 @@ from pyspark.sql import functions as F
 
 from airlens.sources.tables import table_path, work_dir
 
-_CODE_HASH: list[str] = []
-
-
-def code_version() -> str:
-    """Hash of this package's source, so that a changed stage definition never reuses an old table."""
-    if not _CODE_HASH:
-        import pathlib
-
-        h = hashlib.sha1()
-        pkg = pathlib.Path(__file__).resolve().parent.parent
-        for f in sorted(pkg.rglob("*.py")):
-            h.update(f.read_bytes())
-        _CODE_HASH.append(h.hexdigest()[:12])
-    return _CODE_HASH[0]
-
-
 def _checkpoint_dir(spark: SparkSession) -> str:
     return work_dir(spark)
 
@@ -47,7 +31,7 @@ def _fs(spark: SparkSession, path: str):
 
 def fingerprint(spark: SparkSession, root: str, tables: Sequence[str], extra: str = "") -> str:
     """Hash of the listed tables' files (path, size, modification time) under root."""
-    h = hashlib.sha1(f"{code_version()}|{extra}|{root}".encode())
+    h = hashlib.sha1(f"{extra}|{root}".encode())
     for name in sorted(tables):
         hpath, fs = _fs(spark, table_path(root, name))
         if not fs.exists(hpath):
@@ -76,14 +60,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return checkpoint(df)
 
 
-def table_home(spark: SparkSession, name: str, root: str, tables: Sequence[str]) -> str | None:
+def table_home(spark: SparkSession, name: str, root: str, tables: Sequence[str], version: int = 1) -> str:
     """The default folder where job `name` writes its tables for these inputs.
 
-    The path depends on the job, the inputs' fingerprint and the library's source, so a
-    rerun over the same inputs finds (and replaces or resumes) the same tables.
+    A rerun over the same inputs finds (and replaces or resumes) the same tables, also with a later release of the
+    library.  A job whose results change gets a new `version`, and so a new folder.
     """
     base = _checkpoint_dir(spark)
-    return f"{base}/airlens-tables/{name}-{fingerprint(spark, root, tables, name)}"
+    return f"{base}/airlens-tables/{name}-{fingerprint(spark, root, tables, f"{name}|{version}")}"
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
