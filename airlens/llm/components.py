@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.llm.tables import settle
+from airlens.llm.tables import stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -15,13 +15,13 @@ def components(edges: DataFrame) -> DataFrame:
     smallest node halves and long chains take few rounds.  It ends when no label changes.
     """
     pairs = edges.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL AND a != b")
-    both = settle(pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = settle(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select("node", F.least("node", "near").alias("component")))
+    both = stored(pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select("node", F.least("node", "near").alias("component")))
     while True:
         seen = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
         next_ = labels.join(seen, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("via"))
         far = labels.select(F.col("node").alias("via"), F.col("component").alias("further"))
-        moved = settle(next_.join(far, "via").select("node", "old", F.least("via", "further").alias("component")))
+        moved = stored(next_.join(far, "via").select("node", "old", F.least("via", "further").alias("component")))
         labels = moved.select("node", "component")
         if not moved.where("old != component").take(1):
             return labels

@@ -9,9 +9,11 @@ Two texts are linked when their sets overlap in at least 80 % of their union.  T
   by single shingles, of which linked ones always share one.
 * Within a root every leaf is first compared with one of them.  Leaves found linked become a node, which holds the
   OR and AND of their bitmaps and their range of sizes.  Pairs of nodes whose greatest possible overlap is too small
-  are dropped whole, and only the rest is opened into pairs of leaves.
+  are dropped whole.
+* The rest is opened step by step: a few leaves of both nodes are compared first, then eight times as many, and so on.
+  Linked nodes are joined after every step, and pairs of nodes that are one by then need no further comparison.
 
-So a group of thousands of near copies costs one comparison per member, and unrelated texts that share a passage are
+So a group of thousands of near copies costs a few comparisons per member, and unrelated texts that share a passage are
 told apart by their bitmaps.  Pairs that remain are compared exactly.
 """
 
@@ -26,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.llm.components import components
-from airlens.llm.tables import corpus, settle
+from airlens.llm.tables import corpus, settle, stored
 
 SHINGLE = 5
 RUN = 4
@@ -34,7 +36,8 @@ LOWEST = 64
 SMALL = 60
 WORDS = 8  # 64-bit words of a bitmap
 SEEN = 1_000_000
-ORDERS = tuple(k * 0x0F1E2D3C4B5A6978 % (1 << 63) for k in range(8))
+ORDERS = tuple(k * 0x0F1E2D3C4B5A6978 % (1 << 63) for k in range(3))
+DEPTHS = 20  # of leaves in a node; each holds an eighth of the one below
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -63,12 +66,12 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(_rolled(hashes, min(SHINGLE, len(words)))) if words else hashes
 
 
-def roots(x: np.ndarray) -> np.ndarray:
+def roots(x: np.ndarray, exact: bool = False) -> np.ndarray:
     """Keys under which a set meets all sets that it may be linked with."""
     keys = []
-    if len(x) <= SMALL / 0.8:
+    if exact or len(x) <= SMALL / 0.8:
         keys.append(_mixed(x[: len(x) - -(-4 * len(x) // 5) + 1]))
-    if len(x) >= SMALL * 0.8:
+    if not exact and len(x) >= SMALL * 0.8:
         keys.append(_rolled(x[:LOWEST], RUN))
     return np.concatenate(keys)
 
@@ -79,7 +82,7 @@ def bitmap(x: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
-def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def sketches(docs: DataFrame, id_col: str, text_col: str, exact: bool = False) -> DataFrame:
     """id, n (set size), leaf (a hash of the set), and for the first text of a leaf in its task roots and bitmap."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
@@ -95,7 +98,7 @@ def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     seen.add(leaf)
                 sizes.append(len(x))
                 leaves.append(leaf)
-                keys.append(roots(x).view(np.int64) if new else None)
+                keys.append(roots(x, exact).view(np.int64) if new else None)
                 bits.append(bitmap(x) if new else None)
             lists = [pa.array(column, pa.list_(pa.int64())) for column in (keys, bits)]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(leaves, pa.int64()), *lists], ["id", "n", "leaf", "roots", "bits"])
@@ -144,14 +147,17 @@ def _with_texts(pairs: DataFrame, docs: DataFrame, first: DataFrame) -> DataFram
     return settle(docs.join(wanted, "id").select("leaf", "text"))
 
 
-def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", exact: bool = False) -> DataFrame:
     """id_col, n_shingles and component_id (the smallest id that links lead to, its own included) of every row.
 
     Null and empty texts have no shingles and are linked with nothing.  Repeated rows keep their number; a row
     without an id is its own component, whose id is null.  Other columns are not read.
+
+    With `exact`, large sets meet by single shingles too, a fifth of them, so that no link can be missed at all; this
+    takes several times as long.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = settle(sketches(docs, id_col, text_col))
+    rows = settle(sketches(docs, id_col, text_col, exact))
     first = rows.where("n > 0").groupBy("leaf").agg(F.min("id").alias("id"))
 
     entries = rows.where("roots IS NOT NULL").select(F.explode("roots").alias("root"), "leaf")
@@ -177,38 +183,50 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     stars = possible(met.where("leaf != a").select("a", F.col("leaf").alias("b")).distinct())
     links = settle(_compared(stars, _with_texts(stars, texts, first)))
+    tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     found = components(links).withColumnRenamed("node", "leaf")
 
-    def unlinked(found: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """root, node and leaf where several nodes meet, and the pairs of nodes there that may still be linked."""
-        placed = met.select("root", "leaf").join(found, "leaf", "left").withColumn("node", F.coalesce("component", "leaf")).drop("component")
-        several = placed.groupBy("root").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("root")
-        placed = settle(placed.join(several, "root"))
-        nodes = placed.join(leaves, "leaf").groupBy("root", "node").agg(
-            F.min("least").alias("least"), F.max("most").alias("most"),
-            *[F.expr(f"bit_or(or{k})").alias(f"or{k}") for k in range(WORDS)], *[F.expr(f"bit_and(and{k})").alias(f"and{k}") for k in range(WORDS)],
-        )
-        nodes = settle(nodes)
-        a, b = nodes.alias("a"), nodes.alias("b")
-        near = a.join(b, (F.col("a.root") == F.col("b.root")) & (F.col("a.node") < F.col("b.node")) & _may_link())
-        return placed, settle(near.select(F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b")).distinct())
-
-    def untested(pairs: DataFrame, tested: DataFrame) -> DataFrame:
-        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        return ordered.join(tested, ["a", "b"], "left_anti")
-
-    placed, near = unlinked(found)
-    members = settle(placed.select("node", "leaf").distinct().join(leaves, "leaf"))
-    sizes = members.groupBy("node").agg(F.count("*").alias("size"))
-    near = near.join(sizes.select(F.col("node").alias("node_a"), F.col("size").alias("size_a")), "node_a")
-    near = near.join(sizes.select(F.col("node").alias("node_b"), F.col("size").alias("size_b")), "node_b")
-    swap = F.col("size_a") > F.col("size_b")  # the smaller node is opened first
-    near = near.select(F.when(swap, F.col("node_b")).otherwise(F.col("node_a")).alias("node_a"), F.when(swap, F.col("node_a")).otherwise(F.col("node_b")).alias("node_b"))
-    one = near.join(members.withColumnRenamed("node", "node_a"), "node_a").alias("a")
-    both = one.join(members.alias("b"), (F.col("a.node_b") == F.col("b.node")) & _may_link()).select(F.col("a.leaf").alias("a"), F.col("b.leaf").alias("b"))
-    rest = settle(untested(both, stars))
-    more = _compared(rest, _with_texts(rest, texts, first))
-    found = components(links.union(more)).withColumnRenamed("node", "leaf")
+    # Where several nodes meet under a root: root, node and leaf, and the pairs of nodes that may still be linked.
+    placed = met.select("root", "leaf").join(found, "leaf", "left").withColumn("node", F.coalesce("component", "leaf")).drop("component")
+    several = placed.groupBy("root").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("root")
+    placed = settle(placed.join(several, "root"))
+    nodes = settle(placed.join(leaves, "leaf").groupBy("root", "node").agg(
+        F.min("least").alias("least"), F.max("most").alias("most"),
+        *[F.expr(f"bit_or(or{k})").alias(f"or{k}") for k in range(WORDS)], *[F.expr(f"bit_and(and{k})").alias(f"and{k}") for k in range(WORDS)],
+    ))
+    a, b = nodes.alias("a"), nodes.alias("b")
+    near = a.join(b, (F.col("a.root") == F.col("b.root")) & (F.col("a.node") < F.col("b.node")) & _may_link())
+    near = settle(near.select(F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b")).distinct())
+
+    # A leaf's depth follows from its hash.  A node's deepest leaves, a handful, are compared in step 0.
+    depth = sum((F.pmod("leaf", F.lit(8**k)) == 0).cast("int") for k in range(1, DEPTHS))
+    members = placed.select("node", "leaf").distinct().withColumn("depth", depth)
+    deepest = members.groupBy("node").agg(F.max("depth").alias("top"), F.min("depth").alias("bottom"))
+    members = settle(members.join(deepest, "node").select("node", "leaf", (F.col("top") - F.col("depth")).alias("step"), (F.col("top") - F.col("bottom")).alias("last")).join(leaves, "leaf"))
+    lasts = members.select("node", "last").distinct()
+    for side in "ab":
+        near = near.join(lasts.select(F.col("node").alias(f"node_{side}"), F.col("last").alias(f"last_{side}")), f"node_{side}")
+    near, step, bonds, joined = stored(near.select("node_a", "node_b", F.greatest("last_a", "last_b").alias("last"))), 0, None, None
+    while near.take(1):
+        opened = members.where(F.col("step") <= step)
+        pairs = near.join(opened.alias("a"), F.col("node_a") == F.col("a.node")).join(
+            opened.alias("b"), (F.col("node_b") == F.col("b.node")) & (F.greatest("a.step", "b.step") == step) & _may_link())
+        pairs = pairs.select(F.least("a.leaf", "b.leaf").alias("a"), F.greatest("a.leaf", "b.leaf").alias("b")).distinct()
+        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"))
+        more = _compared(pairs, _with_texts(pairs, texts, first))
+        for side in "ab":
+            more = more.join(members.select(F.col("leaf").alias(side), F.col("node").alias(f"node_{side}")), side)
+        more = more.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+        bonds = stored(more if bonds is None else bonds.union(more))
+        joined = components(bonds)
+        for side in "ab":
+            near = near.join(joined.select(F.col("node").alias(f"node_{side}"), F.col("component").alias(f"in_{side}")), f"node_{side}", "left")
+        apart = F.coalesce("in_a", "node_a") != F.coalesce("in_b", "node_b")
+        near, step = stored(near.where(apart & (F.col("last") > step)).select("node_a", "node_b", "last")), step + 1
+    if joined is not None:
+        alone = joined.select(F.col("node").alias("leaf"), F.col("node").alias("component"))
+        named = joined.select(F.col("node").alias("component"), F.col("component").alias("whole"))
+        found = found.union(alone).distinct().join(named, "component", "left").select("leaf", F.coalesce("whole", "component").alias("component"))
 
     # A component's id is the smallest document id of all its leaves.
     node = F.when(F.col("n") > 0, F.coalesce("component", "leaf"))

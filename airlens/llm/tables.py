@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlens.sources.tables import table_path
+from airlens.sources.sinks import write_table
+from airlens.sources.tables import fresh_dir, table_path
 
 
 def corpus(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
@@ -23,3 +24,12 @@ def settle(df: DataFrame) -> DataFrame:
         shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir") + "/checkpoints"
         context.setCheckpointDir(shared)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """df written as a table to the shared folder and read back, for the steps of a loop.
+
+    Unlike a checkpoint the table has a known size.  Estimates carried from step to step would multiply until planning
+    takes longer than the work.
+    """
+    return write_table(df, fresh_dir(df.sparkSession, "step"))

@@ -68,11 +68,32 @@ def test_links_equal_brute_force(spark, odd_docs):
             if 100 * len(x & y) >= 80 * len(x | y):
                 old, new = max(parent[i], parent[j]), min(parent[i], parent[j])
                 parent = [new if p == old else p for p in parent]
-    assert {r.doc_id: r.component_id for r in similar_texts.similar_groups(docs).collect()} == dict(enumerate(parent))
+    for exact in (False, True):
+        assert {r.doc_id: r.component_id for r in similar_texts.similar_groups(docs, exact=exact).collect()} == dict(enumerate(parent))
     odd = {r.doc_id: r for r in similar_texts.similar_groups(odd_docs).collect()}
     assert odd[1].component_id == odd[8].component_id == 0 and odd[2].component_id == 2 and odd[3].n_shingles == 0
 
 
+def test_comparisons_grow_in_step_with_a_group(spark, monkeypatch):
+    """Made-up near copies that differ in up to four of 200 words, so that many of them are not linked directly."""
+    compared, counts = similar_texts._compared, []
+    monkeypatch.setattr(similar_texts, "_compared", lambda pairs, texts: (counts.append(pairs.count()), compared(pairs, texts))[1])
+    totals = []
+    for size in (300, 1200):
+        draw, texts = random.Random(2), []
+        for _ in range(size):
+            words = [f"w{k}" for k in range(200)]
+            for _ in range(draw.randrange(5)):
+                words[draw.randrange(200)] = f"e{draw.randrange(10**6)}"
+            texts.append(" ".join(words))
+        counts.clear()
+        groups = similar_texts.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        sizes = Counter(r.component_id for r in groups.collect())
+        assert sizes[0] > 0.9 * size
+        totals.append(sum(counts))
+    assert totals[1] < 6 * totals[0], totals
+
+
 def test_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     base = draw.normal(size=(20, 16))
