@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airlens.operators.clean import coerce_numeric, first_per_key, zscore_filter
 from airlens.operators.reshape import unpivot_years
+from airlens.sources.sinks import CSV_FORMAT, read_table_csv
 from airlens.sources.tables import CITIES, INDICATOR_CATALOG, INDICATOR_VALUES, load
 
 CITY_COLUMNS = ["id", "city", "city_ascii", "country", "iso2", "iso3", "admin_name", "capital", "lat", "lng",
@@ -54,9 +55,16 @@ def clean_cities(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_city_records(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned cities: numbers parsed, one row per city and country, coordinates required, size class."""
-    return clean_cities(load(spark, root, CITIES))
+def clean_city_records(spark: SparkSession, root: str, text_file: str | None = None) -> DataFrame:
+    """Cleaned cities: numbers parsed, one row per city and country, coordinates required, size class.
+
+    With `text_file` the cities come from that CSV file with its header, in any order of columns the header gives,
+    and else from the landed table.  Malformed lines are left out; malformed_lines finds them.
+    """
+    if text_file is None:
+        return clean_cities(load(spark, root, CITIES))
+    header = spark.read.options(**CSV_FORMAT).csv(text_file).columns
+    return clean_cities(read_table_csv(spark, text_file, header).withColumn("id", F.col("id").try_cast("bigint")))
 
 
 def rollup_cities(cities: DataFrame) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airlens.sources.stages import materialize
 from airlens.sources.tables import path_exists
 
 
@@ -23,21 +27,38 @@ def reuse_or_write(spark: SparkSession, path: str, build) -> tuple[DataFrame, bo
     return write_table(build(), path), False
 
 
+# Quotes inside a field are doubled, blanks belong to the text, and an empty field is null while "" is empty text.
+CSV_FORMAT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+MALFORMED = "malformed_line"
+
+
 def write_table_csv(df: DataFrame, path: str) -> None:
     """Overwrite a headed CSV table (one folder of part files)."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    df.write.mode("overwrite").options(**CSV_FORMAT).csv(path)
+
+
+def _text_rows(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    schema = ", ".join(f"`{c}` string" for c in [*columns, MALFORMED])
+    reader = spark.read.schema(schema).options(**CSV_FORMAT, multiLine="true", columnPruning="false", columnNameOfCorruptRecord=MALFORMED)
+    return reader.option("nullValue", "\0").csv(path)  # a mark that no text holds; else "" would be read as null
 
 
-def read_table_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a headed CSV table with an explicit schema, all text kept as given."""
-    return spark.read.schema(schema).option("header", "true").option("nullValue", None).csv(path)
+def read_table_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """A headed CSV table whose columns are all text, exactly as given; types are for the caller to parse.
+
+    A line with too few or too many fields is no row of the table; see malformed_lines.
+    """
+    return _text_rows(spark, path, columns).where(F.col(MALFORMED).isNull()).select(*columns)
+
+
+def malformed_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The lines of a headed CSV table that read_table_csv leaves out, whole, to be counted and mended."""
+    return materialize(_text_rows(spark, path, columns).where(F.col(MALFORMED).isNotNull())).select(MALFORMED)
 
 
 def flat_records(df: DataFrame, rename: dict[str, str] | None = None,
                  false_when_null: tuple[str, ...] = (), zero_when_null: tuple[str, ...] = ()) -> DataFrame:
     """Result rows as JSON records have them: NaN becomes null, fields may be renamed, and listed flags (or numbers) that are null are written as false (or 0)."""
-    from pyspark.sql import functions as F
-
     cols = []
     for name, dtype in df.dtypes:
         c = F.col(name)

@@ -110,7 +110,7 @@ def test_csv_and_json_sinks_round_trip(spark, scratch_dir):
     df = spark.createDataFrame([("NA", "Namibia", None), ("FR", "France", "1,234")], "code string, name string, pop string")
     path = os.path.join(scratch_dir, "csv")
     write_table_csv(df, path)
-    back = read_table_csv(spark, path, df.schema)
+    back = read_table_csv(spark, path, df.columns)
     _same(back.orderBy("code"), df.orderBy("code"))
     jpath = os.path.join(scratch_dir, "json")
     export_records_json(df, jpath)
