@@ -50,10 +50,15 @@ def apply_prep(long: DataFrame, rows: DataFrame, stats: DataFrame, variables: Da
 
 
 def gram(z: DataFrame, y: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
-    """Z'Z per group as (_g, a, b, s) and, with y (_g, row, y), Z'(y − ȳ) as (_g, variable, s), ȳ and n."""
-    za = z.select(GROUP, "row", F.col("variable").alias("a"), F.col("z").alias("za"))
-    zb = z.select(GROUP, "row", F.col("variable").alias("b"), F.col("z").alias("zb"))
-    zz = za.join(zb, [GROUP, "row"]).groupBy(GROUP, "a", "b").agg(F.sum(F.col("za") * F.col("zb")).alias("s"))
+    """Z'Z per group as (_g, a, b, s) and, with y (_g, row, y), Z'(y − ȳ) as (_g, variable, s), ȳ and n.
+
+    Each row's values are gathered into one vector, and every task adds up the outer products of its vectors, so only
+    sums of p × p numbers are shuffled, however many rows there are.
+    """
+    vectors = z.groupBy(GROUP, "row").agg(F.collect_list(F.struct("variable", "z")).alias("vector"))
+    products = vectors.select(GROUP, "vector", F.explode("vector").alias("left")).select(GROUP, "left", F.explode("vector").alias("right"))
+    zz = products.groupBy(GROUP, F.col("left.variable").alias("a"), F.col("right.variable").alias("b")).agg(
+        F.sum(F.col("left.z") * F.col("right.z")).alias("s"))
     if y is None:
         return zz, None
     ym = y.groupBy(GROUP).agg(F.avg("y").alias("ybar"), F.count("*").alias("n"))

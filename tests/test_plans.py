@@ -4,6 +4,7 @@ not depend on the number of partitions."""
 import pytest
 from compare import data_root
 
+from airlens.operators.design import gram
 from airlens.plans import correlations, panel, trends
 from airlens.sources.tables import COUNTRIES, load
 
@@ -41,3 +42,12 @@ def test_panel_does_not_depend_on_partitioning(spark):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_gram_matrix_needs_no_self_join(spark):
+    """Made-up values of two groups, against the sums of products."""
+    rows = [(g, row, name, float(row * k + g)) for g in (0, 1) for row in range(5) for k, name in enumerate("abc")]
+    zz, _ = gram(spark.createDataFrame(rows, "_g int, row int, variable string, z double"))
+    assert "Join" not in _plan(zz)
+    want = {(g, a, b): sum((row * j + g) * (row * k + g) for row in range(5)) for g in (0, 1) for j, a in enumerate("abc") for k, b in enumerate("abc")}
+    assert {(r["_g"], r.a, r.b): r.s for r in zz.collect()} == want
