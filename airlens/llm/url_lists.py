@@ -45,7 +45,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page
     rows = captures.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(time_col).alias("at"))
     active = intervals(entries)
     # Each distinct URL and time is judged once, so a page fetched again and again costs one row.
-    asked = rows.dropna().select("url", "at").distinct()
+    asked = rows.select("url", "at").dropna().distinct()
     keys = asked.select("url", "at", F.explode(patterns_of(F.col("url"))).alias("pattern"))
     during = (keys["pattern"] == active["pattern"]) & (keys["at"] >= active["since"]) & (active["until"].isNull() | (keys["at"] < active["until"]))
     hits = keys.join(active, during).groupBy("url", "at").agg(F.array_sort(F.collect_set("list")).alias("lists"))

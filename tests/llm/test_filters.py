@@ -183,3 +183,9 @@ def test_lists_hold_as_of_the_fetch(spark):
     captures = spark.createDataFrame([(i, url, day(d)) for i, (url, d) in enumerate(asked)], "page_id int, url string, fetched_at timestamp")
     rows = url_lists.filter_captures(captures, entries).orderBy("page_id").collect()
     assert [r.lists for r in rows] == [[], ["ads"], ["ads"], [], ["spam"], [], [], []]
+
+
+def test_listed_pages_without_an_id_go_too(spark):
+    captures = spark.createDataFrame([(None, "http://ads.example/x", datetime(2023, 5, 1)), (None, "http://fine.example/", datetime(2023, 5, 1))], "page_id int, url string, fetched_at timestamp")
+    entries = spark.createDataFrame([("ads", "ads.example", datetime(2023, 1, 1), True)], "list string, pattern string, listed_at timestamp, active boolean")
+    assert {r.url: r.kept for r in url_lists.filter_captures(captures, entries).collect()} == {"http://ads.example/x": False, "http://fine.example/": True}
