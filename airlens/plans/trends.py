@@ -87,11 +87,15 @@ def line_fit(df: DataFrame, by: list[str], x: str, y: str) -> DataFrame:
 
 def global_trend(spark: SparkSession, root: str, min_years: int = 3) -> DataFrame:
     """Linear trend of the yearly global mean per pollutant, with the slope's two-sided t-test."""
-    pm = period_means(spark, root).where(F.col("region") == ALL_REGIONS)
-    fit = pm.groupBy("parameter").agg(
+    return yearly_trends(period_means(spark, root).where(F.col("region") == ALL_REGIONS), min_years)
+
+
+def yearly_trends(means: DataFrame, min_years: int = 3) -> DataFrame:
+    """Per parameter the line through its yearly means; a perfect fit, a constant series too, has the p-value 0."""
+    fit = means.groupBy("parameter").agg(
         F.count("*").alias("n"), F.regr_slope("mean", "year").alias("slope"), F.regr_r2("mean", "year").alias("r2"),
         safe_corr("year", "mean").alias("r"), F.min_by("mean", "year").alias("_first")).where(F.col("n") >= min_years)
-    p = r_test_p(F.col("r"), F.col("n"))
+    p = F.when(F.col("r2") == 1, F.lit(0.0)).otherwise(r_test_p(F.col("r"), F.col("n")))
     return fit.select(
         "parameter", round_half_away("slope", 3).alias("slope"),
         F.when(F.col("_first") > 0, round_half_away(100 * F.col("slope") / F.col("_first"), 2)).otherwise(0.0)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from airlens.functions.columns import POLLUTION_COLUMNS
-from airlens.plans import bases, components, models, similarity
+from airlens.plans import bases, components, models, similarity, trends
 from compare import data_root, duck
 
 ROOT = "sf0.01"
@@ -222,8 +222,6 @@ def test_qq_points_match_numpy(spark, table_a):
 
 def test_global_trend_matches_numpy(spark):
     from numeric_tails import t_two_sided
-    from airlens.plans import trends
-
     con = duck(data_root(ROOT))
     means = con.execute(f"SELECT parameter, year, mean FROM ({trends.PERIOD_MEANS_SQL}) WHERE region = 'all' "
                         "ORDER BY parameter, year").fetchall()
@@ -297,3 +295,11 @@ def test_independence_battery_matches_numpy(spark):
             chi2, dof, p, v = _chi2_numpy(table)
             assert got[test].chi2 == pytest.approx(chi2, abs=1e-9) and got[test].dof == dof
             assert got[test].p_value == pytest.approx(p, abs=1e-9) and got[test].cramers_v == pytest.approx(v)
+
+
+def test_a_constant_series_is_a_perfect_fit(spark):
+    """Made-up yearly means: one series never changes, the other rises by one a year."""
+    rows = [("co", year, 4.0) for year in range(2018, 2022)] + [("no2", year, year - 2010.0) for year in range(2018, 2022)]
+    got = {r.parameter: r for r in trends.yearly_trends(spark.createDataFrame(rows, "parameter string, year int, mean double")).collect()}
+    assert (got["co"].slope, got["co"].r2, got["co"].p_value, got["co"].significant) == (0.0, 1.0, 0.0, "oui")
+    assert (got["no2"].slope, got["no2"].r2, got["no2"].p_value, got["no2"].significant) == (1.0, 1.0, 0.0, "oui")
