@@ -5,8 +5,8 @@ residual's subspaces.  A vector looks for partners in its own list and in all li
 to lie behind it.  Distances to the codes come from lookup tables; since every code's own error is known, no partner is
 lost by that step.  What is left is compared by exact cosine in double precision.
 
-Centroids and codes are fitted on a bounded sample; every vector is indexed.  A partner may be missed only when it lies
-further behind a list's border than `margin`.
+Centroids and codes are fitted on a bounded sample; every vector is indexed.  Lists are searched up to the linking distance
+behind their border, so no partner is missed.  A smaller `margin` searches fewer lists and may miss some.
 """
 
 from __future__ import annotations
@@ -107,7 +107,7 @@ def near_duplicates(
     compared once and counted with their number, so repeated rows are links of each other.
     """
     reach = float(np.sqrt(2 - 2 * least))
-    margin = reach / 2 if margin is None else margin
+    margin = reach + 1e-6 if margin is None else margin
     v = F.col(vector_col)
     sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
     rows = vectors.select(F.col(id_col).alias("id"), v.cast("array<double>").alias("vector"), F.col(label_col).alias("label"), F.coalesce(sound, F.lit(False)).alias("sound"))

@@ -108,6 +108,18 @@ def test_vectors_equal_brute_force(spark):
     assert (found.n_links[[100, 101, 102, 103, 105]] == 0).all() and found.component_id[104] == 0
 
 
+def test_no_link_is_lost_between_lists(spark, monkeypatch):
+    """Made-up vectors in 75 lists, many of them close to a border."""
+    monkeypatch.setattr(near_vectors, "VECTORS_PER_LIST", 20)
+    draw = np.random.default_rng(7)
+    x = np.repeat(draw.normal(size=(250, 12)), 6, axis=0)
+    x += draw.normal(size=x.shape) * 0.12
+    docs = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = near_vectors.near_duplicates(docs).toPandas().set_index("vec_id").n_links
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    assert found[range(len(x))].tolist() == ((unit @ unit.T >= 0.98).sum(1) - 1).tolist() and found.sum() > 1000
+
+
 def test_surrogates_keep_format_and_identity(odd_docs, spark):
     text = "a.b7@mail.example.com 10.20.30.40 4041894974608795 password=a9ce335683f9772ddc Frau Muster"  # invented values
     docs = spark.createDataFrame([(1, text), (2, text + " version 2.0."), (3, None), (4, "")], "doc_id int, text string")
@@ -125,7 +137,8 @@ def test_no_short_value_stays_or_shares_its_surrogate(spark):
     letters = "abcdefghijklmnopqrstuvwxyz"
     texts = [(f"Frau {a.upper()}{b}",) for a in letters for b in letters] + [(f"from 10.0.{i}.{j} on",) for i in range(9) for j in range(50)]
     docs = spark.createDataFrame(texts, "text string")
-    assert docs.where("text NOT RLIKE 'Frau (Dr|Mr|Ms|Sr)'").where(F.size(pii.values_in(docs.text)) != 1).count() == 0
+    kept = docs.where("text NOT RLIKE 'Frau (Dr|Mr|Ms|Sr|It|He|We|In|On|At|Le|La|Il|Et|Er|Es|El|En)'")
+    assert pii.pseudonymize(kept, "k", count_col="n").where("n != 1").count() == 0
     for key in ("surrogates", "k"):
         assert pii.collisions(docs, key).count() == 0
 
@@ -139,8 +152,42 @@ def test_private_values_of_all_languages_are_found(spark):
     }
     rows = [(value, text.format(value)) for value, text in found.items()]
     rows += [(None, text) for text in ("on 01.02.2023 12 people", "token = tokenizer.next()", "the secret: nobody knows", "3.0123456789", "in 1999 2000 2001")]
-    docs = spark.createDataFrame(rows, "value string, text string")
-    assert [r.v for r in docs.select(pii.values_in(docs.text).alias("v")).collect()] == [[value] if value else [] for value, _ in rows]
+    docs = spark.createDataFrame([(text,) for _, text in rows], "text string")
+    assert sorted(r.value for r in pii.replacements(docs, "k").collect()) == sorted(found)
+
+
+def test_people_keep_one_surrogate_each_wherever_they_are_mentioned(spark):
+    """Made-up people."""
+    texts = [
+        "Mr John Smith met Mr Smith. Smith said that SMITH's son saw Mrs Mary Smith.", "Dr. Παππάς", "Frau Öß", "pan Dr. Łącki", "Mr. O'Brien and O'Brien",
+        "Frau Müller-Lüdenscheidt, geborene Müller", "Smith has no title. The river.", "Mr John Smith", "г-жа Анна Петрова",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "k int, text string")
+    new = [r.text for r in pii.pseudonymize(docs, "k").orderBy("k").collect()]
+    m = re.fullmatch(r"Mr ([A-Z][a-z]{3}o) ([A-Z][a-z]{4}) met Mr (\w+)\. (\w+) said that (\w+)'s son saw Mrs ([A-Z][a-z]{3}a) (\w+)\.", new[0])
+    assert m and m[2] == m[3] == m[4] == m[7] == m[5].capitalize() and m[5].isupper() and m[2] != "Smith"
+    for old, now in zip(texts[1:4], new[1:4], strict=True):
+        name, other = old.split()[-1], now.split()[-1]
+        assert len(name) == len(other) and all(a != b for a, b in zip(name, other, strict=True))
+    first, second = re.fullmatch(r"Mr\. ([A-Z]'[A-Z][a-z]{4}) and (.*)", new[4]).groups()
+    assert first == second != "O'Brien"
+    first, second = re.fullmatch(r"Frau (\w+)-\w+, geborene (\w+)", new[5]).groups()
+    assert first == second != "Müller" and "denscheidt" not in new[5]
+    assert new[6] == texts[6] and new[7] == f"Mr {m[1]} {m[2]}" and re.fullmatch("г-жа [А-Я][а-я]{3}ия [А-Я][а-я]{6}", new[8])
+
+
+def test_numbers_and_long_secrets_stay_plausible_and_whole(spark):
+    """Made-up numbers and secrets; the long one has a million characters."""
+    blob = "Zq9" * 350_000
+    texts = ["4111 1111 1111 1111", "appelez 06 12 34 56 78", "password=0612345678abcdef", "josé@example.com", f"token={blob} end", "x" * 100 + "1@example.com", "a-" * 200_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "k int, text string")
+    new = [r.text for r in pii.pseudonymize(docs, "k").orderBy("k").collect()]
+    digits = [int(c) for c in new[0] if c.isdigit()]
+    assert new[0] != texts[0] and sum(d if i % 2 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
+    assert re.fullmatch(r"appelez 0\d( \d\d){4}", new[1]) and new[1] != texts[1]
+    assert "abcdef" not in new[2] and "0612345678" not in new[2] and "jos" not in new[3] and new[3].endswith(".com")
+    assert len(new[4]) == len(texts[4]) and "Zq9Zq9" not in new[4] and new[4].endswith(" end")
+    assert "xxx" not in new[5] and "@" in new[5] and new[6] == texts[6]
 
 
 def test_disguised_words_are_restored_and_scored(spark):
