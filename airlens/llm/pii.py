@@ -73,7 +73,7 @@ def _small_letters() -> tuple[str, ...]:
     common = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
     others = defaultdict(str)
     for char in map(chr, range(128, 0x10000)):
-        if unicodedata.category(char) == "Ll" and not any(char in letters for letters in common):
+        if unicodedata.category(char) == "Ll" and char != "µ" and not any(char in letters for letters in common):
             script = unicodedata.name(char, "").split(" ")[0]
             # Letters without a capital of their own stay among themselves, so that capitals remain one letter.
             single = char.upper().lower() == char != char.upper()

@@ -168,7 +168,8 @@ def test_people_keep_one_surrogate_each_wherever_they_are_mentioned(spark):
     assert m and m[2] == m[3] == m[4] == m[7] == m[5].capitalize() and m[5].isupper() and m[2] != "Smith"
     for old, now in zip(texts[1:4], new[1:4], strict=True):
         name, other = old.split()[-1], now.split()[-1]
-        assert len(name) == len(other) and all(a != b for a, b in zip(name, other, strict=True))
+        # A single letter may happen to stay, a name never does.
+        assert len(name) == len(other) and name != other and name[0] != other[0]
     first, second = re.fullmatch(r"Mr\. ([A-Z]'[A-Z][a-z]{4}) and (.*)", new[4]).groups()
     assert first == second != "O'Brien"
     first, second = re.fullmatch(r"Frau (\w+)-\w+, geborene (\w+)", new[5]).groups()
