@@ -31,7 +31,7 @@ DEGREES = r"(?i:Dr|Prof|Professor|Dra|Profa)"
 AFTER_TITLE = r"(?:\.\s?|\s)"
 # Words in front of a surname, and words that start a sentence and are no names.
 PARTICLES = r"(?:(?:von|van|der|den|de|del|della|di|da|dos|du|la|le|zu|ter|ten|al|el|bin) |[dl]['’]){0,3}"
-NO_NAMES = "The|This|That|It|He|She|We|You|They|In|On|At|And|But|Le|La|Les|Il|Elle|Et|Der|Die|Das|Er|Sie|Es|Und|El|Los|Las|Él|Ella|En"
+NO_NAMES = "The|This|That|She|You|They|And|But|Les|Elle|Der|Die|Das|Sie|Und|Los|Las|Ella"
 
 WORD_CHAR = r"\p{L}\p{M}\p{N}_"
 NAME = rf"(?!(?:{NO_NAMES})(?![{WORD_CHAR}]))\p{{Lu}}\p{{M}}*+(?:['’]\p{{Lu}})?[\p{{L}}\p{{M}}]++(?:-\p{{Ll}}[\p{{L}}\p{{M}}]*+){{0,3}}+"

@@ -137,7 +137,7 @@ def test_no_short_value_stays_or_shares_its_surrogate(spark):
     letters = "abcdefghijklmnopqrstuvwxyz"
     texts = [(f"Frau {a.upper()}{b}",) for a in letters for b in letters] + [(f"from 10.0.{i}.{j} on",) for i in range(9) for j in range(50)]
     docs = spark.createDataFrame(texts, "text string")
-    kept = docs.where("text NOT RLIKE 'Frau (Dr|Mr|Ms|Sr|It|He|We|In|On|At|Le|La|Il|Et|Er|Es|El|En)'")
+    kept = docs.where("text NOT RLIKE 'Frau (Dr|Mr|Ms|Sr)'")
     assert pii.pseudonymize(kept, "k", count_col="n").where("n != 1").count() == 0
     for key in ("surrogates", "k"):
         assert pii.collisions(docs, key).count() == 0
