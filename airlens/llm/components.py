@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.llm.tables import stored
+from airlens.sources.sinks import stored
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.llm.components import components
-from airlens.llm.tables import corpus, settle, stored
+from airlens.llm.tables import corpus, settle
+from airlens.sources.sinks import stored
 
 SHINGLE = 5
 RUN = 4

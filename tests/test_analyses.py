@@ -201,6 +201,18 @@ def test_communities_raise_modularity_on_planted_groups(spark):
     assert out[0].modularity > 0.4
 
 
+def test_size_estimates_stay_small_over_many_rounds(spark):
+    """Estimates that multiply from round to round would fill the memory of Spark's driver."""
+    from airlens.plans.similarity import communities, connected_components
+
+    chain = spark.createDataFrame([(f"n{i:02}", f"n{i + 1:02}", 1.0) for i in range(40)], "a string, b string, weight double")
+    nodes = spark.createDataFrame([(f"n{i:02}",) for i in range(41)], "node string")
+    labels, groups = connected_components(nodes, chain), communities(chain)
+    assert {r.label for r in labels.collect()} == {"n00"} and groups.count() == 41
+    for out in (labels, groups):
+        assert out._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**30
+
+
 def test_qq_points_match_numpy(spark, table_a):
     from numeric_tails import norm_ppf
     from airlens.plans import correlations
