@@ -3,6 +3,7 @@
 import os
 import zipfile
 
+from airlens.operators import clean
 from airlens.operators.clean import drop_incomplete, prune_orphans, select_rename, union_sources
 from airlens.sources.zipped import read_zipped_csv
 
@@ -49,3 +50,14 @@ def test_zipped_csv_reads_first_member_as_text(spark, scratch_dir):
     assert set(rows) == {"Windhoek", "Paris"}
     assert rows["Windhoek"].iso2 == "NA" and rows["Windhoek"].population == "" and rows["Windhoek"].lat is None
     assert rows["Paris"].population == "2,100,000"
+
+
+def test_clip_deals_many_groups_over_tasks_by_their_rows(spark, monkeypatch):
+    """With more groups than may be broadcast, tasks grow in number and not in size; the rows kept are the same."""
+    df = spark.range(6000).selectExpr("id % 500 AS k", "IF(id < 5500, CAST(id % 7 AS double), 90.0) AS v")
+    expected = sorted(map(tuple, clean.clip_with_profile(df, ["k"], "v")[0].collect()))
+    monkeypatch.setattr(clean, "BROADCAST_GROUPS", 100)
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", 200)
+    kept, _ = clean.clip_with_profile(df, ["k"], "v")
+    assert kept.rdd.getNumPartitions() == 30
+    assert sorted(map(tuple, kept.collect())) == expected and len(expected) == 5500
