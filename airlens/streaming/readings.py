@@ -9,10 +9,13 @@ percentile), are computed from the histogram, which holds distinct values only.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.functions.columns import round_half_away
+from airlens.operators.clean import ROWS_PER_TASK
 from airlens.plans.panel import MONTHLY_STATION_STATS_SQL, station_side, tag_valid_readings
 from airlens.sources.tables import POLLUTANTS, READINGS, STATIONS, load, path_exists, table_path
 from airlens.sources.sinks import write_table
@@ -31,14 +34,20 @@ def merge_histograms(h: DataFrame) -> DataFrame:
 
 
 def histogram_stats(h: DataFrame, pollutants: DataFrame) -> DataFrame:
-    """Station-month statistics from value counts, rounded to 2 decimals, with annual-limit flags."""
+    """Station-month statistics from value counts, rounded to 2 decimals, with annual-limit flags.
+
+    A value may have several counts, as from several batches.  The counts are dealt by station-month once, for both
+    the mean and the spread around it, over as many tasks as their number asks for.
+    """
+    h = h.repartition(max(1, math.ceil(h.count() / ROWS_PER_TASK)), *KEYS)
     first = h.groupBy(*KEYS).agg(
         F.sum("k").alias("n_readings"), (F.sum(F.col("value") * F.col("k")) / F.sum("k")).alias("_mean"),
         F.min("value").alias("_min"), F.max("value").alias("_max"),
         F.percentile("value", F.lit(0.5), F.col("k")).alias("_median"))
-    spread = h.join(first.select(*KEYS, "_mean", "n_readings"), KEYS).groupBy(*KEYS).agg(
-        F.sqrt(F.sum(F.col("k") * (F.col("value") - F.col("_mean")) ** 2) / F.first("n_readings")).alias("_std"))
-    s = first.join(spread, KEYS)
+    found = ["n_readings", "_mean", "_min", "_max", "_median"]
+    s = h.join(first.hint("shuffle_hash"), KEYS).groupBy(*KEYS).agg(
+        F.sqrt(F.sum(F.col("k") * (F.col("value") - F.col("_mean")) ** 2) / F.first("n_readings")).alias("_std"),
+        *[F.first(c).alias(c) for c in found])
     limits = pollutants.select(F.col("code").alias("parameter"), "annual_limit")
     s = s.join(limits, "parameter", "left").withColumn("mean", round_half_away("_mean", 2))
     return s.select(
@@ -50,7 +59,7 @@ def histogram_stats(h: DataFrame, pollutants: DataFrame) -> DataFrame:
         round_half_away(F.try_divide(F.col("mean"), F.col("annual_limit")), 2).alias("ratio"))
 
 
-def run_reading_stream(spark: SparkSession, root: str, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def run_reading_stream(spark: SparkSession, root: str, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream readings from `source` into histograms under `work`, one per batch; return the statistics of all.
 
     A later call with the same folder reads the files that came since."""
@@ -76,7 +85,7 @@ def run_reading_stream(spark: SparkSession, root: str, source: str, work: str, f
     table = f"{work}/station_month_stats/batch={done[-1] if done else -1:012d}"
     if path_exists(spark, table):
         return spark.read.parquet(table)
-    return write_table(histogram_stats(merge_histograms(final), load(spark, root, POLLUTANTS)), table)
+    return write_table(histogram_stats(final, load(spark, root, POLLUTANTS)), table)
 
 
 def reading_stream_monthly_stats(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from airlens.streaming import versions
 
 
 def run_revision_stream(spark: SparkSession, root: str, source: str, work: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Stream revisions from `source` (Parquet files) into winners per batch under `work`; return the indicator table.
 
     A later call with the same folder reads the files that came since.

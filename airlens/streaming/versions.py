@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 MERGE_EVERY = 50
+BATCH_BYTES = 2 << 30
 
 
 def _fs(spark: SparkSession, path: str):
@@ -55,10 +56,14 @@ def commit(df: DataFrame, root: str, batch_id: int, merge: Callable[[DataFrame],
         merge(changes(df.sparkSession, root)).write.mode("overwrite").parquet(version_path(root, batch_id, "merged"))
 
 
-def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int) -> DataFrame:
-    """A Parquet file stream over `path`: a folder of files, or one file (its folder, filtered to its name)."""
+def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file stream over `path`: a folder of files, or one file (its folder, filtered to its name).
+
+    Without files_per_batch a batch takes files up to BATCH_BYTES together, so many files do not make many batches.
+    """
     hpath, fs = _fs(spark, path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option(*limit)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)

@@ -57,6 +57,14 @@ def test_reading_stream_equals_batch_statistics(spark, scratch_dir):
     _same(run_reading_stream(spark, root, source, work, files_per_batch=1), streamed)
 
 
+def test_many_small_files_make_one_batch(spark, scratch_dir):
+    root, source, work = data_root("sf0.001"), os.path.join(scratch_dir, "readings"), os.path.join(scratch_dir, "work")
+    _split_into_files(load(spark, root, READINGS), source, 6)
+    at_once = run_reading_stream(spark, root, source, work)
+    assert versions.committed(spark, f"{work}/state") == [0]
+    _same(at_once, run_reading_stream(spark, root, source, f"{work}-by-file", files_per_batch=2))
+
+
 def test_a_new_file_is_read_alone(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(versions, "MERGE_EVERY", 2)
     root, source, work = data_root("sf0.001"), os.path.join(scratch_dir, "revisions"), os.path.join(scratch_dir, "work")
