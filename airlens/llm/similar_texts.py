@@ -10,6 +10,8 @@ Two texts are linked when their sets overlap in at least 80 % of their union.  T
 * Within a root every leaf is first compared with one of them.  Leaves found linked become a node, which holds the
   OR and AND of their bitmaps and their range of sizes.  Pairs of nodes whose greatest possible overlap is too small
   are dropped whole.
+* Shingles that only one of the remaining texts has cannot be part of any overlap.  Texts and pairs of nodes with too few
+  others are dropped as well, so a text that was changed too much is not compared with all copies of its original.
 * The rest is opened step by step: a few leaves of both nodes are compared first, then eight times as many, and so on.
   Linked nodes are joined after every step, and pairs of nodes that are one by then need no further comparison.
 
@@ -148,6 +150,19 @@ def _with_texts(pairs: DataFrame, docs: DataFrame, first: DataFrame) -> DataFram
     return settle(docs.join(wanted, "id").select("leaf", "text"))
 
 
+def _alone(texts: DataFrame) -> DataFrame:
+    """leaf and the number of its shingles that no other of the texts has, where there are any.  texts: leaf, text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for leaf, text in zip(batch["leaf"].to_pylist(), batch["text"], strict=True):
+                x = shingles(text.as_py()).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), leaf, np.int64)), pa.array(x)], ["leaf", "shingle"])
+
+    holders = texts.mapInArrow(run, "leaf long, shingle long").groupBy("shingle").agg(F.count("*").alias("n"), F.min("leaf").alias("leaf"))
+    return holders.where("n = 1").groupBy("leaf").agg(F.count("*").alias("alone"))
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", exact: bool = False) -> DataFrame:
     """id_col, n_shingles and component_id (the smallest id that links lead to, its own included) of every row.
 
@@ -199,19 +214,33 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     near = a.join(b, (F.col("a.root") == F.col("b.root")) & (F.col("a.node") < F.col("b.node")) & _may_link())
     near = settle(near.select(F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b")).distinct())
 
+    # Linked sets share four ninths of their joint sizes at least, and only shingles that several texts have.
+    members = settle(placed.select("node", "leaf").distinct().join(near.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct(), "node", "left_semi"))
+    alone = _alone(_with_texts(members.select(F.col("leaf").alias("a"), F.col("leaf").alias("b")), texts, first))
+    members = members.join(leaves, "leaf").join(alone, "leaf", "left").withColumn("common", F.col("most") - F.coalesce("alone", F.lit(0))).drop("alone")
+    members = stored(members.where("5 * common >= 4 * most"))
+    bounds = members.groupBy("node").agg(F.min("least").alias("least"), F.max("common").alias("common"), F.count("*").alias("texts"))
+    for side in "ab":
+        near = near.join(bounds.select(*[F.col(c).alias(f"{c}_{side}") for c in bounds.columns]), f"node_{side}")
+    near = near.where(9 * F.least("common_a", "common_b") >= 4 * (F.col("least_a") + F.col("least_b")))
+    # The node with fewer texts comes first, so that those of the larger one are only met in the join that tests the pairs.
+    ordered = F.array_sort(F.array(*[F.struct(F.col(f"texts_{side}").alias("texts"), F.col(f"node_{side}").alias("node")) for side in "ab"]))
+    near = near.select(ordered[0]["node"].alias("node_a"), ordered[1]["node"].alias("node_b"))
+
     # A leaf's depth follows from its hash.  A node's deepest leaves, a handful, are compared in step 0.
     depth = sum((F.pmod("leaf", F.lit(8**k)) == 0).cast("int") for k in range(1, DEPTHS))
-    members = placed.select("node", "leaf").distinct().withColumn("depth", depth)
+    members = members.withColumn("depth", depth)
     deepest = members.groupBy("node").agg(F.max("depth").alias("top"), F.min("depth").alias("bottom"))
-    members = settle(members.join(deepest, "node").select("node", "leaf", (F.col("top") - F.col("depth")).alias("step"), (F.col("top") - F.col("bottom")).alias("last")).join(leaves, "leaf"))
+    members = settle(members.join(deepest, "node").withColumns({"step": F.col("top") - F.col("depth"), "last": F.col("top") - F.col("bottom")}).drop("depth", "top", "bottom"))
     lasts = members.select("node", "last").distinct()
     for side in "ab":
         near = near.join(lasts.select(F.col("node").alias(f"node_{side}"), F.col("last").alias(f"last_{side}")), f"node_{side}")
     near, step, bonds, joined = stored(near.select("node_a", "node_b", F.greatest("last_a", "last_b").alias("last"))), 0, None, None
     while near.take(1):
         opened = members.where(F.col("step") <= step)
+        enough = 9 * F.least("a.common", "b.common") >= 4 * (F.col("a.most") + F.col("b.most"))
         pairs = near.join(opened.alias("a"), F.col("node_a") == F.col("a.node")).join(
-            opened.alias("b"), (F.col("node_b") == F.col("b.node")) & (F.greatest("a.step", "b.step") == step) & _may_link())
+            opened.alias("b"), (F.col("node_b") == F.col("b.node")) & (F.greatest("a.step", "b.step") == step) & enough & _may_link())
         pairs = pairs.select(F.least("a.leaf", "b.leaf").alias("a"), F.greatest("a.leaf", "b.leaf").alias("b")).distinct()
         pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"))
         more = _compared(pairs, _with_texts(pairs, texts, first))

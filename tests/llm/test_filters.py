@@ -94,6 +94,21 @@ def test_comparisons_grow_in_step_with_a_group(spark, monkeypatch):
     assert totals[1] < 6 * totals[0], totals
 
 
+def test_texts_changed_too_much_are_not_compared_with_a_whole_group(spark, monkeypatch):
+    """Made-up copies: half with one of 200 words changed, half with six, which are linked with nothing."""
+    compared, counts = similar_texts._compared, []
+    monkeypatch.setattr(similar_texts, "_compared", lambda pairs, texts: (counts.append(pairs.count()), compared(pairs, texts))[1])
+    draw, size, texts = random.Random(5), 600, []
+    for k in range(size):
+        words = [f"w{k}" for k in range(200)]
+        for place in draw.sample(range(5, 195, 6), 6 if k % 2 else 1):
+            words[place] = f"e{draw.randrange(10**6)}"
+        texts.append(" ".join(words))
+    groups = similar_texts.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {k: k if k % 2 else 0 for k in range(size)}
+    assert sum(counts[1:]) < size, counts
+
+
 def test_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     base = draw.normal(size=(20, 16))
