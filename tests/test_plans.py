@@ -51,3 +51,20 @@ def test_gram_matrix_needs_no_self_join(spark):
     assert "Join" not in _plan(zz)
     want = {(g, a, b): sum((row * j + g) * (row * k + g) for row in range(5)) for g in (0, 1) for j, a in enumerate("abc") for k, b in enumerate("abc")}
     assert {(r["_g"], r.a, r.b): r.s for r in zz.collect()} == want
+
+
+def test_station_readings_are_dealt_by_their_number_when_groups_are_many(spark, monkeypatch):
+    """The country means keep their rows, and no task sorts a share of the table that grows with it."""
+    from airlens.operators import clean
+
+    root = data_root("sf0.001")
+    expected = {tuple(r[:3]): r for r in panel.country_mean_of_stations(spark, root).collect()}
+    monkeypatch.setattr(clean, "BROADCAST_GROUPS", 10)
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", 1000)
+    dealt = panel.country_mean_of_stations(spark, root)
+    assert "REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()
+    got = {tuple(r[:3]): r for r in dealt.collect()}
+    assert got.keys() == expected.keys()
+    for key, row in got.items():
+        assert row.mean_of_stations == pytest.approx(expected[key].mean_of_stations, abs=0.0101)
+        assert row[4:] == expected[key][4:]
