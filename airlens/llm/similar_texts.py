@@ -147,7 +147,7 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _with_texts(pairs: DataFrame, docs: DataFrame, first: DataFrame) -> DataFrame:
     """leaf and text of all leaves in pairs; first names one document for each leaf."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("leaf")).distinct().join(first, "leaf")
-    return settle(docs.join(wanted, "id").select("leaf", "text"))
+    return stored(docs.join(wanted, "id").select("leaf", "text"))
 
 
 def _alone(texts: DataFrame) -> DataFrame:
@@ -216,7 +216,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Linked sets share four ninths of their joint sizes at least, and only shingles that several texts have.
     members = settle(placed.select("node", "leaf").distinct().join(near.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct(), "node", "left_semi"))
-    alone = _alone(_with_texts(members.select(F.col("leaf").alias("a"), F.col("leaf").alias("b")), texts, first))
+    # All later steps read their texts from here, so the corpus is not shuffled again in each of them.
+    held = _with_texts(members.select(F.col("leaf").alias("a"), F.col("leaf").alias("b")), texts, first)
+    alone = _alone(held)
     members = members.join(leaves, "leaf").join(alone, "leaf", "left").withColumn("common", F.col("most") - F.coalesce("alone", F.lit(0))).drop("alone")
     members = stored(members.where("5 * common >= 4 * most"))
     bounds = members.groupBy("node").agg(F.min("least").alias("least"), F.max("common").alias("common"), F.count("*").alias("texts"))
@@ -243,7 +245,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             opened.alias("b"), (F.col("node_b") == F.col("b.node")) & (F.greatest("a.step", "b.step") == step) & enough & _may_link())
         pairs = pairs.select(F.least("a.leaf", "b.leaf").alias("a"), F.greatest("a.leaf", "b.leaf").alias("b")).distinct()
         pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"))
-        more = _compared(pairs, _with_texts(pairs, texts, first))
+        more = _compared(pairs, held.join(pairs.select(F.explode(F.array("a", "b")).alias("leaf")).distinct(), "leaf", "left_semi"))
         for side in "ab":
             more = more.join(members.select(F.col("leaf").alias(side), F.col("node").alias(f"node_{side}")), side)
         more = more.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()

@@ -109,6 +109,22 @@ def test_texts_changed_too_much_are_not_compared_with_a_whole_group(spark, monke
     assert sum(counts[1:]) < size, counts
 
 
+def test_the_corpus_is_read_equally_often_for_groups_of_any_size(spark):
+    """Made-up near copies that differ in up to four of 200 words: larger groups take more steps of comparison."""
+    for size in (40, 600):
+        draw, texts = random.Random(2), []
+        for _ in range(size):
+            words = [f"w{k}" for k in range(200)]
+            for place in draw.sample(range(200), draw.randrange(5)):
+                words[place] = f"e{draw.randrange(10**6)}"
+            texts.append(" ".join(words))
+        reads = spark.sparkContext.accumulator(0)
+        counted = F.udf(lambda text, reads=reads: (reads.add(1), text)[1])
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("text", counted("text"))
+        assert similar_texts.similar_groups(docs).count() == size
+        assert reads.value <= 3 * size
+
+
 def test_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     base = draw.normal(size=(20, 16))
