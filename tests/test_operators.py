@@ -1,10 +1,13 @@
 """Small operators: column selection, incomplete rows, unions, orphan repair and zipped CSV sources."""
 
 import os
+import re
 import zipfile
 
 from airlens.operators import clean
 from airlens.operators.clean import drop_incomplete, prune_orphans, select_rename, union_sources
+from airlens.operators.quantiles import grouped_stats
+from airlens.plans.panel import country_panel, valid_readings
 from airlens.sources.zipped import read_zipped_csv
 
 
@@ -61,3 +64,17 @@ def test_clip_deals_many_groups_over_tasks_by_their_rows(spark, monkeypatch):
     kept, _ = clean.clip_with_profile(df, ["k"], "v")
     assert kept.rdd.getNumPartitions() == 30
     assert sorted(map(tuple, kept.collect())) == expected and len(expected) == 5500
+
+
+def test_medians_of_counted_values_equal_those_of_all_rows(spark):
+    rows = [(key, float(k * k % 7)) for key in ("a", "b", None) for k in range(12 if key else 5)] + [("a", None), ("b", float("nan"))]
+    df = spark.createDataFrame(rows, "key string, value double")
+    plain, counted = (grouped_stats(df, ["key"], "value", count_first=flag).collect() for flag in (False, True))
+    assert len(plain) == 3 and set(plain) == set(counted)
+
+
+def test_the_panel_counts_equal_values_before_its_medians(spark, small_root):
+    """Else every task sorts all of its readings, since the buffers of exact medians are kept for few groups only."""
+    panel = country_panel(valid_readings(spark, small_root), spark.read.parquet(f"{small_root}/countries.parquet"))
+    plan = panel._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"percentile\(_v#\d+, [^#]*, _c#", plan)
